@@ -18,6 +18,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_glob(data_dir: str, name: str) -> str:
+    """A glob matching a stored table's files, usable as a file-stream source
+    whether the table is one file or a folder of files."""
+    return f"{table_path(data_dir, name)}*"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a stored Parquet table by name; columns are pruned later by Catalyst."""
     return spark.read.parquet(table_path(data_dir, name))
