@@ -237,3 +237,10 @@ def run_vacuum_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         snapshot_scope=["source_id"],
     )
 
+
+
+CLUSTER_TABLE_SQL = "SELECT * FROM statement_log"
+COVERING_PROJECTION_SQL = "SELECT source_id, sql_id, timer_wait, rows_examined FROM statement_log"
+PARTIAL_PROJECTION_SQL = "SELECT * FROM statement_log WHERE used_index = false"
+EXPRESSION_KEY_TABLE_SQL = "SELECT *, upper(email) AS email_key FROM employees"
+COMPACT_TABLE_SQL = "SELECT * FROM statement_log"
