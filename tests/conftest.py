@@ -42,6 +42,13 @@ def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def oracle_dir(request) -> str:
+    """Folders the reference-SQL checks run on: a regular scale and the small
+    copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")

@@ -1,4 +1,4 @@
-"""Each business query matches its reference SQL on DuckDB at sf0.01."""
+"""Each business query matches its reference SQL on DuckDB at sf0.01 and on the odd tables."""
 
 from __future__ import annotations
 
@@ -38,5 +38,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("run,sql", CASES, ids=[c[0].__name__[4:] for c in CASES])
-def test_matches_reference_sql(spark, sf001, run, sql):
-    assert_same(run(spark, sf001), connect(sf001), sql)
+def test_matches_reference_sql(spark, oracle_dir, run, sql):
+    assert_same(run(spark, oracle_dir), connect(oracle_dir), sql)
