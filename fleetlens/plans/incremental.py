@@ -66,27 +66,36 @@ def upsert_digest_summary(log_rows: DataFrame, target: str) -> DataFrame:
     rows = log_rows.select(
         "statement_id", day.alias("batch_day"), "source_id", "schema_name", "sql_text", "timer_wait", "event_time"
     )
+    # Arrival days come from a scan of one column; the heavy per-statement
+    # aggregate below then runs once, while it is written.
+    days = [r[0] for r in log_rows.select(day.alias("d")).distinct().collect()]
     done = summary.batches()
     old_ids = seen.read_log(batches=done)
     if old_ids is not None:
         rows = rows.join(old_ids.select("statement_id"), "statement_id", "left_anti")
     first = rows.groupBy("statement_id").agg(
         F.min_by(F.struct("batch_day", "source_id", "schema_name", "sql_text", "timer_wait", "event_time"), "batch_day").alias("_r")
-    ).select("statement_id", "_r.*")
-    # Ids go first: a stop before the summary commit leaves ids of batches the
-    # summary does not name, and those are ignored above until redone.
-    seen.commit_many(first.select("statement_id", "batch_day"), "batch_day", _day_label, keep_batch_col=False)
-    totals = first.select(
-        "batch_day", "source_id", schema_key().alias("schema_key"), digest_text().alias("digest_text"),
-        "timer_wait", "event_time",
-    ).groupBy("batch_day", *DIGEST_KEY).agg(
+    ).select(
+        "statement_id", "_r.batch_day", "_r.source_id", schema_key("_r.schema_name").alias("schema_key"),
+        digest_text("_r.sql_text").alias("digest_text"), "_r.timer_wait", "_r.event_time",
+    )
+    # Each statement's first arrival, with its pattern, is written first: a
+    # stop before the summary commit leaves rows of batches the summary does
+    # not name, and those are ignored above until redone. The totals are then
+    # summed from these written rows, not from the log again.
+    seen.commit_many(first, "batch_day", _day_label, values=days)
+    pending = {_day_label(d) for d in days} - done
+    arrived = seen.read_log(batches=pending)
+    if arrived is None:
+        return summary.compact(merge_totals(DIGEST_KEY, _SUMMARY_HOW))
+    totals = arrived.groupBy("batch_day", *DIGEST_KEY).agg(
         F.count(F.lit(1)).alias("executions"),
         F.sum("timer_wait").alias("sum_timer_wait"),
         F.max("timer_wait").alias("max_timer_wait"),
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
     )
-    summary.commit_many(totals, "batch_day", _day_label, keep_batch_col=False)
+    summary.commit_many(totals, "batch_day", _day_label, keep_batch_col=False, values=days)
     return summary.compact(merge_totals(DIGEST_KEY, _SUMMARY_HOW))
 
 

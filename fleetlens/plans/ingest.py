@@ -10,6 +10,7 @@ the next run redoes it.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,42 +76,41 @@ TELEMETRY_IDS: dict[str, list[str]] = {
 }
 
 
-def ingest_telemetry_exports(spark: SparkSession, exports: Mapping[str, str], target: str) -> DataFrame:
+def _ingest_one(spark: SparkSession, name: str, path: str, target: str) -> tuple:
+    rows = load_snapshot(spark, path, SCHEMAS[name])
+    missing = F.concat_ws(", ", *[F.when(F.col(c).isNull(), F.lit(f"{c} is null")) for c in TELEMETRY_IDS[name]])
+    rows = rows.withColumn("_problem", F.when(missing != "", missing))
+    bad = rows.where(F.col("_problem").isNotNull()).withColumnRenamed("_problem", "reason")
+    kept = rows.where(F.col("_problem").isNull()).drop("_problem").distinct()
+    quarantine = CommitLog(spark, f"{target}/_quarantine/{name}")
+    clean = CommitLog(spark, f"{target}/{name}")
+    if path not in clean.batches():
+        quarantine.commit(bad, path)
+        clean.commit(kept, path, partition_by=["source_id"])
+    # Counts come from Parquet footers of the source and of this batch's
+    # written folders; no row is read again.
+    rows_read = rows.count()
+    rejected = quarantine.read_log(bad.schema, batches={path}).count()
+    written = clean.read_log(kept.schema, batches={path}).count()
+    return name, rows_read, rejected, rows_read - rejected - written, written
+
+
+def ingest_telemetry_exports(
+    spark: SparkSession, exports: Mapping[str, str], target: str, parallel: int = 8
+) -> DataFrame:
     """Load each export with its declared schema, reject incomplete rows, drop
     repeated copies and write each clean table partitioned by ``source_id``.
 
     Returns one count row per table. A table already ingested from the same
-    export is not written again.
+    export is not written again. Tables are independent, so up to
+    ``parallel`` of them are ingested at once as concurrent Spark jobs; the
+    scheduler shares the executors between them.
     """
-    reports = []
-    for name, path in exports.items():
-        rows = load_snapshot(spark, path, SCHEMAS[name])
-        missing = F.concat_ws(", ", *[F.when(F.col(c).isNull(), F.lit(f"{c} is null")) for c in TELEMETRY_IDS[name]])
-        rows = rows.withColumn("_problem", F.when(missing != "", missing))
-        kept = rows.where(F.col("_problem").isNull()).drop("_problem").distinct()
-        clean = CommitLog(spark, f"{target}/{name}")
-        if path not in clean.batches():
-            CommitLog(spark, f"{target}/_quarantine/{name}").commit(
-                rows.where(F.col("_problem").isNotNull()).withColumnRenamed("_problem", "reason"), path
-            )
-            clean.commit(kept, path, partition_by=["source_id"])
-        written = kept.select(F.count(F.lit(1))).scalar()
-        reports.append(
-            rows.agg(
-                F.count(F.lit(1)).alias("rows_read"),
-                F.count(F.col("_problem")).alias("rows_rejected"),
-            ).select(
-                F.lit(name).alias("table_name"),
-                "rows_read",
-                "rows_rejected",
-                (F.col("rows_read") - F.col("rows_rejected") - written).alias("rows_duplicate"),
-                written.alias("rows_written"),
-            )
-        )
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(exports)))) as pool:
+        counts = list(pool.map(lambda item: _ingest_one(spark, item[0], item[1], target), exports.items()))
+    return spark.createDataFrame(
+        counts, "table_name string, rows_read bigint, rows_rejected bigint, rows_duplicate bigint, rows_written bigint"
+    )
 
 
 def _telemetry_report_sql() -> str:
