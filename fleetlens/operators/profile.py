@@ -22,14 +22,18 @@ from fleetlens.session import new_work_dir, read_table
 PROFILE_COLUMNS = ["column_name", "row_count", "null_count", "distinct_count", "min_value", "max_value", "avg_length"]
 
 
-def _profile(df: DataFrame, cols: Sequence[str], distinct) -> DataFrame:
+def _profile(df: DataFrame, cols: Sequence[str], distinct=None) -> DataFrame:
+    """One aggregate pass for rows, NULLs, min, max and text length of every
+    column, reshaped into one row per column. ``distinct(col)`` adds an
+    inline distinct-count aggregate (sketches); without it distinct_count is
+    NULL, to be filled from ``_distinct_counts``."""
     schema = df.schema
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         col = F.col(f"`{c}`")
         aggs += [
             F.count(col).alias(f"_nn{i}"),
-            distinct(col).alias(f"_d{i}"),
+            (distinct(col) if distinct else F.lit(None)).cast("long").alias(f"_d{i}"),
             F.min(col).cast("string").alias(f"_mn{i}"),
             F.max(col).cast("string").alias(f"_mx{i}"),
         ]
@@ -47,7 +51,7 @@ def _profile(df: DataFrame, cols: Sequence[str], distinct) -> DataFrame:
                 F.lit(c).alias("column_name"),
                 F.col("_rows").alias("row_count"),
                 (F.col("_rows") - F.col(f"_nn{i}")).alias("null_count"),
-                F.col(f"_d{i}").cast("long").alias("distinct_count"),
+                F.col(f"_d{i}").alias("distinct_count"),
                 F.col(f"_mn{i}").alias("min_value"),
                 F.col(f"_mx{i}").alias("max_value"),
                 avg_len.alias("avg_length"),
@@ -56,34 +60,57 @@ def _profile(df: DataFrame, cols: Sequence[str], distinct) -> DataFrame:
     return one.select(F.inline(F.array(*items)))
 
 
+def _distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Exact non-NULL distinct count per column, one row per column.
+
+    Each column is its own branch of a union: it scans only that Parquet
+    column and shuffles only its distinct values (partially aggregated per
+    task). Several distinct aggregates in one ``agg`` would instead copy
+    every row once per column before the shuffle.
+    """
+    parts = [
+        df.select(F.col(f"`{c}`").alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .distinct()
+        .agg(F.count(F.lit(1)).alias("_exact"))
+        .select(F.lit(c).alias("column_name"), "_exact")
+        for c in cols
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _with_exact(profiled: DataFrame, exact: DataFrame) -> DataFrame:
+    return (
+        profiled.join(exact, "column_name", "left")
+        .withColumn("distinct_count", F.coalesce(F.col("_exact"), F.col("distinct_count")))
+        .select(*PROFILE_COLUMNS)
+    )
+
+
 def profile_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Exact per-column statistics: rows, NULLs, distinct values, min, max
     (as text, in the column's own order) and mean text length."""
-    return _profile(df, list(cols or df.columns), F.count_distinct)
+    cols = list(cols or df.columns)
+    return _with_exact(_profile(df, cols), _distinct_counts(df, cols))
 
 
 def profile_columns_approx(df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
     """The same statistics with HyperLogLog++ distinct counts (relative standard
     deviation ``rsd``), cheap for very large tables.
 
-    Columns whose estimate is below 2000 are recounted exactly in a second
-    aggregate, so low-cardinality columns are always exact. Only column names
-    come back to the driver.
+    Columns whose estimate is below 2000 are recounted exactly, so
+    low-cardinality columns are always exact. Only column names come back to
+    the driver.
     """
     cols = list(cols or df.columns)
     approx = _profile(df, cols, lambda c: F.approx_count_distinct(c, rsd)).cache()
     small = [r["column_name"] for r in approx.where(F.col("distinct_count") < 2000).select("column_name").collect()]
     if not small:
         return approx
-    exact = df.agg(*[F.count_distinct(F.col(f"`{c}`")).alias(f"_e{i}") for i, c in enumerate(small)]).select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_e{i}").cast("long").alias("_exact"))
-                           for i, c in enumerate(small)]))
-    )
-    return (
-        approx.join(exact, "column_name", "left")
-        .withColumn("distinct_count", F.coalesce(F.col("_exact"), F.col("distinct_count")))
-        .select(*PROFILE_COLUMNS)
-    )
+    return _with_exact(approx, _distinct_counts(df, small))
 
 
 def profile_sql(table: str, schema: StructType, table_column: bool = False) -> str:
