@@ -18,9 +18,14 @@ SAMPLE = ["source_id", "sample_time"]
 SAMPLE_KEY = ["source_id", "sample_time", "sid"]
 
 
-def distinct_samples(samples: DataFrame) -> DataFrame:
-    """One row per source, sample time and session (repeated rows are copies)."""
-    return samples.dropDuplicates(SAMPLE_KEY)
+def distinct_samples(samples: DataFrame, *cols: str) -> DataFrame:
+    """One row per source, sample time and session, with ``cols`` (all columns
+    when none are named). Rows equal in those keys are identical copies, so a
+    distinct over the kept columns (a hash aggregate) removes them, and only
+    those columns are shuffled."""
+    if not cols:
+        return samples.distinct()
+    return samples.select(*SAMPLE_KEY, *[c for c in cols if c not in SAMPLE_KEY]).distinct()
 
 
 def active_session_waits(samples: DataFrame) -> DataFrame:
@@ -28,11 +33,11 @@ def active_session_waits(samples: DataFrame) -> DataFrame:
     s = latest_rows(samples, "sample_time")
     s = s.where(
         (F.col("status") == "ACTIVE") & F.col("username").isNotNull() & (F.col("wait_class") != "Idle")
-    ).dropDuplicates(SAMPLE_KEY)
+    )
     return s.select(
         "source_id", "sid", "serial_no", "username", "status", "program", "module", "event",
         "wait_class", "seconds_in_wait", "sql_id",
-    ).orderBy(F.desc_nulls_last("seconds_in_wait"), "source_id", "sid")
+    ).distinct().orderBy(F.desc_nulls_last("seconds_in_wait"), "source_id", "sid")
 
 
 ACTIVE_SESSION_WAITS_SQL = f"""
@@ -49,7 +54,7 @@ def blocking_sessions(samples: DataFrame, log: DataFrame) -> DataFrame:
     The blocker's text is read from the log only for the statement ids that
     blockers run (semi join first), so the log's texts are never all shuffled.
     """
-    s = distinct_samples(samples)
+    s = distinct_samples(samples, "blocking_session", "username", "event", "seconds_in_wait", "status", "sql_id")
     waiters = s.where(F.col("blocking_session").isNotNull()).select(
         *SAMPLE,
         F.col("blocking_session").alias("blocking_sid"),
@@ -106,7 +111,7 @@ def blocking_chains(samples: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     spark = samples.sparkSession
     ensure_checkpoint_dir(spark)
-    s = distinct_samples(samples).select(*SAMPLE, "sid", "blocking_session")
+    s = distinct_samples(samples, "blocking_session")
     sizes = s.groupBy(*SAMPLE).agg(F.count(F.lit(1)).alias("_n"))
     nodes = s.select(
         *SAMPLE, F.col("sid").alias("target"), F.col("blocking_session").alias("_tb"), F.lit(True).alias("_p")
@@ -166,7 +171,7 @@ def session_wait_profile(samples: DataFrame) -> DataFrame:
     Rows with NULL wait class are kept as their own class. The per-source
     totals are sums over the (small) grouped rows.
     """
-    s = distinct_samples(samples).where(
+    s = distinct_samples(samples, "status", "wait_class", "event").where(
         (F.col("status") == "ACTIVE") & (F.col("wait_class").isNull() | (F.col("wait_class") != "Idle"))
     )
     g = s.groupBy("source_id", "wait_class", "event").agg(F.count(F.lit(1)).alias("samples"))

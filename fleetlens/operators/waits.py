@@ -22,13 +22,21 @@ def _non_idle(df: DataFrame) -> DataFrame:
     return df.where(F.col("wait_class") != "Idle")
 
 
+def _once(events: DataFrame, *cols: str) -> DataFrame:
+    """One row per source, snapshot and event with ``cols``. Rows equal in
+    those keys are identical copies; only the kept columns are shuffled."""
+    return events.select(*WAIT_KEY, *[c for c in cols if c not in WAIT_KEY]).distinct()
+
+
 def _guard_zero(c: str):
     return F.when(F.col(c) == 0, F.lit(1)).otherwise(F.col(c))
 
 
 def top_wait_events(wait_events: DataFrame, k: int = 15) -> DataFrame:
     """Per source, the ``k`` non-idle events with the most time waited at the latest snapshot."""
-    snap = _non_idle(latest_rows(wait_events, "snap_id")).dropDuplicates(WAIT_KEY)
+    snap = _once(
+        _non_idle(latest_rows(wait_events, "snap_id")), "wait_class", "total_waits", "total_timeouts", "time_waited_micro"
+    )
     out = snap.select(
         "source_id",
         "snap_id",
@@ -56,7 +64,7 @@ FROM w QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY time_waited_mi
 def latest_snapshot_waits(wait_events: DataFrame, k: int = 10) -> DataFrame:
     """Per source, the ``k`` non-idle events with the most seconds waited in the
     latest snapshot, with average seconds per wait (totals since start, not deltas)."""
-    snap = _non_idle(latest_rows(wait_events, "snap_id")).dropDuplicates(WAIT_KEY)
+    snap = _once(_non_idle(latest_rows(wait_events, "snap_id")), "wait_class", "total_waits", "time_waited_micro")
     out = snap.select(
         "source_id",
         "event_name",
@@ -87,7 +95,9 @@ def wait_event_deltas(wait_events: DataFrame) -> DataFrame:
     zero, so the increment is the current value. The window is per source and
     event, whose length is bounded by the number of snapshots.
     """
-    w = wait_events.dropDuplicates(WAIT_KEY)
+    w = _once(
+        wait_events, "wait_class", "snap_time", "startup_time", "total_waits", "total_timeouts", "time_waited_micro"
+    )
     win = Window.partitionBy("source_id", "event_name").orderBy("snap_id")
     prev = {c: F.lag(c).over(win) for c in ["snap_id", "snap_time", "startup_time", "total_waits", "total_timeouts", "time_waited_micro"]}
     with_prev = w.select(

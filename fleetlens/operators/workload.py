@@ -31,9 +31,14 @@ PS_PER_MS = 10**9
 
 
 def once(log: DataFrame, *cols: str) -> DataFrame:
-    """One row per ``statement_id`` (copies are identical), keeping ``cols``."""
+    """One row per ``statement_id``, keeping ``cols``.
+
+    Rows equal in ``statement_id`` are identical copies, so a distinct over
+    the kept columns removes them; it plans as a hash aggregate (combined on
+    the map side) rather than a sort-based one.
+    """
     keep = ["statement_id", *[c for c in cols if c != "statement_id"]]
-    return log.select(*keep).dropDuplicates(["statement_id"])
+    return log.select(*keep).distinct()
 
 
 def dsum(c: str | Column) -> Column:
@@ -47,15 +52,12 @@ def dsum(c: str | Column) -> Column:
 def top_sql_by_elapsed(log: DataFrame, more_than: int = 5, k: int = 10) -> DataFrame:
     """Per source, the ``k`` statements run more than ``more_than`` times with
     the highest average elapsed time (picoseconds to seconds)."""
-    stmts = once(log, "source_id", "sql_id", "timer_wait", "disk_reads", "buffer_gets", "sql_text").withColumn(
-        "sql_text", F.substring("sql_text", 1, 100)
-    )
+    stmts = once(log, "source_id", "sql_id", "timer_wait", "disk_reads", "buffer_gets")
     g = stmts.groupBy("source_id", "sql_id").agg(
         F.count(F.lit(1)).alias("executions"),
         dsum("timer_wait").alias("_elapsed"),
         F.sum("disk_reads").alias("disk_reads"),
         dsum("buffer_gets").alias("_gets"),
-        F.any_value("sql_text").alias("sql_text_prefix"),
     )
     g = g.where(F.col("executions") > more_than).select(
         "source_id",
@@ -66,9 +68,12 @@ def top_sql_by_elapsed(log: DataFrame, more_than: int = 5, k: int = 10) -> DataF
         "disk_reads",
         F.col("_gets").cast("long").alias("buffer_gets"),
         round_ratio("_gets", "executions", 0).alias("bufgets_per_exec"),
-        "sql_text_prefix",
     )
-    return top_k(g, ["source_id"], [F.desc_nulls_last("avg_elapsed_secs"), F.asc("sql_id")], k)
+    best = top_k(g, ["source_id"], [F.desc_nulls_last("avg_elapsed_secs"), F.asc("sql_id")], k)
+    texts = statement_texts(log, best).select(
+        "source_id", "sql_id", F.substring("sql_text", 1, 100).alias("sql_text_prefix")
+    )
+    return best.join(texts, ["source_id", "sql_id"], "left")
 
 
 TOP_SQL_BY_ELAPSED_SQL = f"""

@@ -39,7 +39,7 @@ def fleet_health_report(
 
     top = top_wait_events(wait_events, k=1).select("source_id", F.col("event_name").alias("top_wait_event"))
     blocked = (
-        latest_rows(distinct_samples(samples), "sample_time")
+        latest_rows(distinct_samples(samples, "blocking_session"), "sample_time")
         .where(F.col("blocking_session").isNotNull())
         .groupBy("source_id")
         .agg(F.count_distinct("sid").alias("blocked_sessions"))
