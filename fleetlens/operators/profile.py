@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, FloatType, MapType, StringType, StructType
 
 from fleetlens.functions.exprs import DEC0, idiv
 from fleetlens.session import new_work_dir, read_table
@@ -60,26 +60,48 @@ def _profile(df: DataFrame, cols: Sequence[str], distinct=None) -> DataFrame:
     return one.select(F.inline(F.array(*items)))
 
 
+def _value_key(col, data_type) -> Column:
+    """Text that two values share exactly when Spark counts them as one
+    distinct value: -0.0 and 0.0 are one, binary is hex-encoded, nested
+    values are JSON; every other type has a one-to-one text form."""
+    if isinstance(data_type, (FloatType, DoubleType)):
+        return F.when(col == 0, F.lit(0.0)).otherwise(col.cast("double")).cast("string")
+    if isinstance(data_type, BinaryType):
+        return F.hex(col)
+    if isinstance(data_type, (ArrayType, MapType, StructType)):
+        return F.to_json(col)
+    return col.cast("string")
+
+
 def _distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Exact non-NULL distinct count per column, one row per column.
 
-    Each column is its own branch of a union: it scans only that Parquet
-    column and shuffles only its distinct values (partially aggregated per
-    task). Several distinct aggregates in one ``agg`` would instead copy
-    every row once per column before the shuffle.
+    One scan turns each row into (column index, value key) pairs; the
+    distinct over those pairs is combined on the map side, so only each
+    task's distinct pairs are shuffled, and a second tiny aggregate counts
+    them per column. Several distinct aggregates in one ``agg`` would
+    instead copy every row once per column, with all columns, before the
+    shuffle.
     """
-    parts = [
-        df.select(F.col(f"`{c}`").alias("_v"))
+    schema = df.schema
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(i).alias("_i"), _value_key(F.col(f"`{c}`"), schema[c].dataType).alias("_v"))
+                for i, c in enumerate(cols)
+            ]
+        )
+    )
+    names = F.array(*[F.lit(c) for c in cols])
+    return (
+        df.select(pairs.alias("_p"))
+        .select("_p._i", "_p._v")
         .where(F.col("_v").isNotNull())
         .distinct()
+        .groupBy("_i")
         .agg(F.count(F.lit(1)).alias("_exact"))
-        .select(F.lit(c).alias("column_name"), "_exact")
-        for c in cols
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        .select(F.element_at(names, F.col("_i") + 1).alias("column_name"), "_exact")
+    )
 
 
 def _with_exact(profiled: DataFrame, exact: DataFrame) -> DataFrame:

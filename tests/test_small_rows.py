@@ -9,6 +9,7 @@ import datetime as dt
 import math
 import os
 import random
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -259,3 +260,18 @@ def test_stream_restart_emits_no_row_twice(spark, small_dir):
     assert first == again
     log = spark.read.parquet(table_path(small_dir, "statement_log"))
     assert len(first) == workload.slow_statements(log).count()
+
+
+def test_exact_distinct_counts_agree_with_spark_equality(spark):
+    rows = [
+        (0.0, bytes([0, 255]), dt.date(2024, 1, 1), "a", Decimal("1.5")),
+        (-0.0, bytes([0, 255]), dt.date(2024, 1, 1), "A", Decimal("1.50")),
+        (float("nan"), bytes([255]), None, "a ", None),
+        (float("nan"), None, dt.date(2023, 12, 31), None, Decimal("2.25")),
+        (None, bytes([]), dt.date(2023, 12, 31), "", Decimal("2.25")),
+        (1e-300, bytes([0xC3]), dt.date(1, 1, 1), "ü", Decimal("-0.00")),
+    ]
+    df = spark.createDataFrame(rows, "x double, b binary, d date, s string, m decimal(10,2)")
+    want = df.agg(*[F.count_distinct(c).alias(c) for c in df.columns]).first().asDict()
+    got = {r.column_name: r.distinct_count for r in profile.profile_columns(df).collect()}
+    assert got == want
