@@ -131,6 +131,57 @@ FROM g
 """
 
 
+def tablespace_days_to_full(storage_files: DataFrame) -> DataFrame:
+    """Per tablespace, days until its free space runs out at the growth rate
+    measured between its first and last capture, soonest first.
+
+    Used and total bytes are summed per capture (one row per tablespace and
+    capture); the last capture's free space over the growth per day gives the
+    days left. A tablespace that does not grow has NULL days; one already
+    full has 0.
+    """
+    used = (F.col("bytes") - F.coalesce(F.col("free_bytes"), F.lit(0))).cast("decimal(20,0)")
+    per_capture = storage_files.groupBy("source_id", "tablespace_name", "captured_at").agg(
+        F.sum(used).alias("_used"), F.sum(F.col("bytes").cast("decimal(20,0)")).alias("_total")
+    )
+    g = per_capture.groupBy("source_id", "tablespace_name").agg(
+        F.min("captured_at").alias("_first"),
+        F.max("captured_at").alias("last_capture"),
+        F.min_by("_used", "captured_at").alias("_u0"),
+        F.max_by("_used", "captured_at").alias("_u1"),
+        F.max_by("_total", "captured_at").alias("_t1"),
+    )
+    days = F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("last_capture")).cast("double") / MICROS_PER_DAY
+    growth = F.when(F.col("last_capture") > F.col("_first"), (F.col("_u1") - F.col("_u0")).cast("double") / days)
+    free = F.greatest(F.col("_t1") - F.col("_u1"), F.lit(0).cast(DEC0)).cast("double")
+    return (
+        g.select(
+            "source_id", "tablespace_name", "last_capture",
+            F.col("_t1").cast("long").alias("total_bytes"),
+            F.col("_u1").cast("long").alias("used_bytes"),
+            growth.alias("growth_per_day"),
+            F.when(growth > 0, free / growth).alias("days_to_full"),
+        )
+        .orderBy(F.asc_nulls_last("days_to_full"), "source_id", "tablespace_name")
+    )
+
+
+TABLESPACE_DAYS_TO_FULL_SQL = f"""
+WITH p AS (SELECT source_id, tablespace_name, captured_at, sum(bytes - coalesce(free_bytes, 0)) AS u,
+                  sum(bytes) AS t FROM storage_files GROUP BY ALL),
+g AS (SELECT source_id, tablespace_name, min(captured_at) AS f, max(captured_at) AS last_capture,
+             arg_min(u, captured_at) AS u0, arg_max(u, captured_at) AS u1, arg_max(t, captured_at) AS t1
+      FROM p GROUP BY ALL),
+r AS (SELECT source_id, tablespace_name, last_capture, CAST(t1 AS BIGINT) AS total_bytes, CAST(u1 AS BIGINT) AS used_bytes,
+             CASE WHEN last_capture > f THEN CAST(u1 - u0 AS DOUBLE)
+                  / (CAST(date_diff('microsecond', f, last_capture) AS DOUBLE) / {MICROS_PER_DAY}) END AS growth_per_day,
+             t1 - u1 AS free FROM g)
+SELECT source_id, tablespace_name, last_capture, total_bytes, used_bytes, growth_per_day,
+       CASE WHEN growth_per_day > 0 THEN CAST(greatest(free, 0) AS DOUBLE) / growth_per_day END AS days_to_full
+FROM r
+"""
+
+
 def run_stats_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats_staleness(read_table(spark, data_dir, "table_stats"))
 
@@ -145,3 +196,7 @@ def run_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_tablespace_growth_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return tablespace_growth_rate(read_table(spark, data_dir, "storage_files"))
+
+
+def run_tablespace_days_to_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tablespace_days_to_full(read_table(spark, data_dir, "storage_files"))

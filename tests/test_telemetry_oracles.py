@@ -37,6 +37,7 @@ CASES = [
     (c.run_tablespace_usage, c.TABLESPACE_USAGE_SQL),
     (c.run_table_sizes, c.TABLE_SIZES_SQL),
     (c.run_tablespace_growth_rate, c.TABLESPACE_GROWTH_RATE_SQL),
+    (c.run_tablespace_days_to_full, c.TABLESPACE_DAYS_TO_FULL_SQL),
 ]
 
 
