@@ -149,6 +149,42 @@ FROM p WHERE p_snap IS NOT NULL
 """
 
 
+def wait_class_intervals(wait_events: DataFrame) -> DataFrame:
+    """Per source and snapshot interval, time waited in each non-idle wait
+    class and its share of the interval's waiting, to show when a bottleneck
+    began.
+
+    Built on the per-event increments of ``wait_event_deltas`` (so instance
+    restarts are handled there); NULL wait classes form their own class. The
+    share is over the few class rows of one source and snapshot.
+    """
+    d = wait_event_deltas(wait_events).where(F.col("wait_class").isNull() | (F.col("wait_class") != "Idle"))
+    g = d.groupBy("source_id", "snap_id", "wait_class").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum("delta_waits").alias("delta_waits"),
+        F.sum("delta_time_micro").alias("delta_time_micro"),
+        F.bool_or("restarted").alias("restarted"),
+    )
+    total = F.sum("delta_time_micro").over(Window.partitionBy("source_id", "snap_id"))
+    return g.select(
+        "source_id", "snap_id", "wait_class", "events", "delta_waits", "delta_time_micro",
+        round_ratio(F.col("delta_time_micro") * 100, total, 2).alias("pct_of_interval"),
+        "restarted",
+    )
+
+
+WAIT_CLASS_INTERVALS_SQL = f"""
+WITH d AS ({WAIT_EVENT_DELTAS_SQL}),
+g AS (SELECT source_id, snap_id, wait_class, count(*) AS events, CAST(sum(delta_waits) AS BIGINT) AS delta_waits,
+             CAST(sum(delta_time_micro) AS BIGINT) AS delta_time_micro, bool_or(restarted) AS restarted
+      FROM d WHERE wait_class IS NULL OR wait_class <> 'Idle' GROUP BY ALL)
+SELECT source_id, snap_id, wait_class, events, delta_waits, delta_time_micro,
+       {rr('delta_time_micro * 100', 'sum(delta_time_micro) OVER (PARTITION BY source_id, snap_id)', 2)} AS pct_of_interval,
+       restarted
+FROM g
+"""
+
+
 def file_io_latency(storage_files: DataFrame) -> DataFrame:
     """Per data file at the latest capture: counters and centiseconds per read and write."""
     f = latest_rows(storage_files, "captured_at")
@@ -186,3 +222,7 @@ def run_wait_event_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_file_io_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_io_latency(read_table(spark, data_dir, "storage_files"))
+
+
+def run_wait_class_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wait_class_intervals(read_table(spark, data_dir, "wait_events"))

@@ -14,6 +14,7 @@ CASES = [
     (w.run_top_wait_events, w.TOP_WAIT_EVENTS_SQL),
     (w.run_latest_snapshot_waits, w.LATEST_SNAPSHOT_WAITS_SQL),
     (w.run_wait_event_deltas, w.WAIT_EVENT_DELTAS_SQL),
+    (w.run_wait_class_intervals, w.WAIT_CLASS_INTERVALS_SQL),
     (w.run_file_io_latency, w.FILE_IO_LATENCY_SQL),
     (s.run_active_session_waits, s.ACTIVE_SESSION_WAITS_SQL),
     (s.run_blocking_sessions, s.BLOCKING_SESSIONS_SQL),
