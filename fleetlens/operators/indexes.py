@@ -410,6 +410,44 @@ SELECT source_id, schema_name, table_name, index_name, is_primary, coalesce(user
 """
 
 
+def index_write_overhead(index_stats: DataFrame) -> DataFrame:
+    """Indexes whose upkeep outweighs their use at each source's latest capture:
+    writes (updates) above reads (seeks, scans and lookups), most excess first.
+
+    Missing counters count as 0; writes per read uses the guarded ratio, so an
+    index never read shows its writes. Rows without an index name (heaps) are
+    left out.
+    """
+    s = latest_rows(index_stats, "captured_at").where(F.col("index_name").isNotNull())
+    reads = sum(F.coalesce(F.col(c), F.lit(0)) for c in ("user_seeks", "user_scans", "user_lookups"))
+    out = s.select(
+        "source_id", "schema_name", "table_name", "index_name",
+        reads.alias("reads"),
+        F.coalesce(F.col("user_updates"), F.lit(0)).alias("writes"),
+        "size_bytes",
+    ).distinct()
+    return (
+        out.where(F.col("writes") > F.col("reads"))
+        .select(
+            "source_id", "schema_name", "table_name", "index_name", "reads", "writes",
+            round_ratio("writes", "reads", 2).alias("writes_per_read"),
+            "size_bytes",
+        )
+        .orderBy(F.desc(F.col("writes") - F.col("reads")), *INDEX_KEY)
+    )
+
+
+INDEX_WRITE_OVERHEAD_SQL = f"""
+WITH s AS (SELECT DISTINCT source_id, schema_name, table_name, index_name,
+                  coalesce(user_seeks, 0) + coalesce(user_scans, 0) + coalesce(user_lookups, 0) AS reads,
+                  coalesce(user_updates, 0) AS writes, size_bytes
+           FROM {latest('index_stats', 'captured_at', 'x')} WHERE index_name IS NOT NULL)
+SELECT source_id, schema_name, table_name, index_name, reads, writes, {rr('writes', 'reads', 2)} AS writes_per_read,
+       size_bytes
+FROM s WHERE writes > reads
+"""
+
+
 def unused_index_storage_waste(index_stats: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per source: how many indexes go unused and how much index storage they hold."""
     size = F.coalesce(F.col("size_bytes"), F.lit(0)).cast("decimal(20,0)")
@@ -562,3 +600,7 @@ def run_unused_index_storage_waste(spark: SparkSession, data_dir: str) -> DataFr
 
 def run_redundant_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     return redundant_indexes(_cat(spark, data_dir))
+
+
+def run_index_write_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
+    return index_write_overhead(_stats(spark, data_dir))

@@ -33,6 +33,7 @@ CASES = [
     (i.run_index_usage_flags, i.INDEX_USAGE_FLAGS_SQL),
     (i.run_unused_indexes, i.UNUSED_INDEXES_SQL),
     (i.run_unused_index_storage_waste, i.UNUSED_INDEX_STORAGE_WASTE_SQL),
+    (i.run_index_write_overhead, i.INDEX_WRITE_OVERHEAD_SQL),
     (i.run_redundant_indexes, i.REDUNDANT_INDEXES_SQL),
     (c.run_stats_staleness, c.STATS_STALENESS_SQL),
     (c.run_tablespace_usage, c.TABLESPACE_USAGE_SQL),
