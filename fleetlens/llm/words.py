@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Texts are handled in runs of about so many bytes, to bound a task's memory.
 RUN_BYTES = 1 << 20
@@ -64,7 +65,7 @@ def runs(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch
     """Cut a batch into runs of whole rows with about RUN_BYTES of text each."""
     if not batch.num_rows:
         return
-    lengths = np.array(pa.compute.binary_length(batch.column(column)).fill_null(0), dtype=np.int64)
+    lengths = np.array(pc.binary_length(batch.column(column)).fill_null(0), dtype=np.int64)
     group = (np.cumsum(lengths) - lengths) // RUN_BYTES
     edges = np.concatenate([[0], np.flatnonzero(np.diff(group)) + 1, [len(lengths)]])
     for a, b in zip(edges[:-1], edges[1:]):
