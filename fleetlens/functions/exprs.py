@@ -101,18 +101,12 @@ def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int) ->
 def latest_rows(df: DataFrame, ts_col: str, by: Iterable[str] = ("source_id",)) -> DataFrame:
     """Rows at each group's greatest ``ts_col`` (per source by default).
 
-    The per-group maxima are computed with a map-side partial aggregate and
-    hold one row per source, so the join back is a broadcast when AQE sees
-    them small and a shuffle join otherwise; the input is never sorted or
-    windowed by source, which keeps one busy source from filling one task.
+    The filter sits directly on ``rank()``, so Spark drops older rows in each
+    input partition before the shuffle; only candidates for the newest
+    snapshot of a group travel.
     """
-    by = list(by)
-    latest = df.groupBy(*by).agg(F.max(ts_col).alias("_latest"))
-    return (
-        df.join(latest, on=by, how="inner")
-        .where(F.col(ts_col) == F.col("_latest"))
-        .drop("_latest")
-    )
+    w = Window.partitionBy(*by).orderBy(F.desc(ts_col))
+    return df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 # Patterns for statement normalisation: a single-quoted string literal in which

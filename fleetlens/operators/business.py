@@ -296,7 +296,7 @@ def customers_not_in(cust: DataFrame, orders: DataFrame, status: str = "Delivere
     keys = orders.where(F.col("status") == status).select("customer_id")
     has_null = keys.select(F.max(F.col("customer_id").isNull().cast("int")).alias("h")).scalar()
     non_empty = keys.select(F.count(F.lit(1)).alias("n")).scalar()
-    kept = cust.join(keys.where(F.col("customer_id").isNotNull()), "customer_id", "left_anti")
+    kept = cust.join(keys.where(F.col("customer_id").isNotNull()).distinct(), "customer_id", "left_anti")
     return kept.where(
         (F.coalesce(has_null, F.lit(0)) == 0)
         & (F.col("customer_id").isNotNull() | (non_empty == 0))
@@ -312,7 +312,7 @@ WHERE customer_id NOT IN (SELECT customer_id FROM customer_orders WHERE status =
 def customers_not_exists(cust: DataFrame, orders: DataFrame, status: str = "Delivered") -> DataFrame:
     """Customers with no order of ``status``; NULL order keys match nothing."""
     keys = orders.where(F.col("status") == status).select("customer_id")
-    return cust.join(keys, "customer_id", "left_anti").select("customer_id", "first_name", "last_name")
+    return cust.join(keys.distinct(), "customer_id", "left_anti").select("customer_id", "first_name", "last_name")
 
 
 CUSTOMERS_NOT_EXISTS_SQL = """
@@ -323,8 +323,9 @@ WHERE NOT EXISTS (SELECT 1 FROM customer_orders o
 
 
 def customers_with_orders(cust: DataFrame, orders: DataFrame) -> DataFrame:
-    """Customers with at least one order, each once (semi join, not a count join)."""
-    return cust.join(orders.select("customer_id"), "customer_id", "left_semi").select(
+    """Customers with at least one order, each once. Order keys are made distinct
+    in each task first, so a customer with very many orders fills no single one."""
+    return cust.join(orders.select("customer_id").distinct(), "customer_id", "left_semi").select(
         "customer_id", "first_name", "last_name"
     )
 

@@ -182,6 +182,33 @@ FROM r
 """
 
 
+def vacuum_candidates(table_stats: DataFrame, above_pct: float = 20) -> DataFrame:
+    """PostgreSQL tables with dead rows at each source's latest capture: their
+    share of the live rows, and whether it is above ``above_pct``."""
+    latest = latest_rows(table_stats, "captured_at").where((F.col("platform") == "postgresql") & (F.col("dead_rows") > 0))
+    return (
+        latest.withColumn("dead_pct", round_ratio(F.col("dead_rows").cast("decimal(38,0)") * 100, "num_rows", 2))
+        .select(
+            "source_id", "schema_name", "table_name", "num_rows", "dead_rows", "dead_pct",
+            F.coalesce(F.col("dead_pct") > above_pct, F.lit(False)).alias("vacuum_due"),
+        )
+        .orderBy(F.desc_nulls_last("dead_pct"))
+    )
+
+
+VACUUM_CANDIDATES_SQL = """
+WITH t AS (SELECT * FROM table_stats QUALIFY rank() OVER (PARTITION BY source_id ORDER BY captured_at DESC) = 1),
+p AS (SELECT *, CASE WHEN num_rows = 0 THEN 1 ELSE num_rows END AS live FROM t
+      WHERE platform = 'postgresql' AND dead_rows > 0),
+d AS (SELECT *, CAST((2 * CAST(100 * dead_rows AS HUGEINT) * 100 + live) // (2 * live) AS DOUBLE) / 100.0 AS dead_pct FROM p)
+SELECT source_id, schema_name, table_name, num_rows, dead_rows, dead_pct, coalesce(dead_pct > 20, false) AS vacuum_due FROM d
+"""
+
+
+def run_vacuum_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vacuum_candidates(read_table(spark, data_dir, "table_stats"))
+
+
 def run_stats_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats_staleness(read_table(spark, data_dir, "table_stats"))
 

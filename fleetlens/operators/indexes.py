@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.exprs import DEC0, MB, idiv, latest_rows, pretty_size, round_ratio, round_double, top_k
@@ -542,6 +542,45 @@ def _stats(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "index_stats")
 
 
+def index_usage_trend(index_usage: DataFrame) -> DataFrame:
+    """Reads and writes that each index gained since its previous capture.
+
+    After a restart the counters begin at 0, so the whole counter is the gain.
+    ``usage`` tells an index that stopped being read from one never read.
+    """
+    w = Window.partitionBy("source_id", "table_name", "index_name").orderBy("captured_at")
+    rows = index_usage.where(F.col("index_name").isNotNull()).select(
+        "source_id", "table_name", "index_name", "captured_at", "startup_time", "reads", "writes"
+    ).distinct()
+    gained = lambda c: F.when(F.col("startup_time") == F.lag("startup_time").over(w), F.col(c) - F.lag(c).over(w)).otherwise(F.col(c))
+    before = F.max("reads").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    trend = rows.select(
+        "source_id", "table_name", "index_name", "captured_at", F.lag("captured_at").over(w).alias("previous_at"),
+        gained("reads").alias("reads_gained"), gained("writes").alias("writes_gained"), before.alias("_before"),
+    ).where(F.col("previous_at").isNotNull())
+    usage = F.when(F.col("reads_gained") > 0, "USED").when(F.col("_before") > 0, "STOPPED").otherwise("NEVER")
+    return trend.withColumn("usage", usage).drop("_before")
+
+
+INDEX_USAGE_TREND_SQL = """
+WITH u AS (SELECT DISTINCT source_id, table_name, index_name, captured_at, startup_time, reads, writes FROM index_usage
+           WHERE index_name IS NOT NULL),
+n AS (SELECT *, row_number() OVER (PARTITION BY source_id, table_name, index_name ORDER BY captured_at) AS n FROM u),
+g AS (SELECT a.source_id, a.table_name, a.index_name, a.captured_at, b.captured_at AS previous_at,
+             a.reads - CASE WHEN a.startup_time = b.startup_time THEN b.reads ELSE 0 END AS reads_gained,
+             a.writes - CASE WHEN a.startup_time = b.startup_time THEN b.writes ELSE 0 END AS writes_gained
+      FROM n a JOIN n b USING (source_id, table_name, index_name) WHERE a.n = b.n + 1)
+SELECT *, CASE WHEN reads_gained > 0 THEN 'USED'
+               WHEN EXISTS (SELECT 1 FROM u WHERE u.source_id = g.source_id AND u.table_name = g.table_name
+                            AND u.index_name = g.index_name AND u.captured_at < g.captured_at AND u.reads > 0) THEN 'STOPPED'
+               ELSE 'NEVER' END AS usage FROM g
+"""
+
+
+def run_index_usage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return index_usage_trend(read_table(spark, data_dir, "index_usage"))
+
+
 def run_index_deleted_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_deleted_pct(_stats(spark, data_dir))
 

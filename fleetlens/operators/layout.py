@@ -108,17 +108,17 @@ def layout_report(spark: SparkSession, path: str, key: str = "source_id") -> Dat
     over one row per file.
     """
     df = spark.read.parquet(path)
-    per_file = df.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(
+    per_file = df.groupBy(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_name").alias("file_name")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.min(key).cast("long").alias("min_key"),
         F.max(key).cast("long").alias("max_key"),
     )
-    earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_path").rowsBetween(Window.unboundedPreceding, -1)
     prior_max = F.max("max_key").over(earlier)
     return per_file.select(
         "file_name", "row_count", "min_key", "max_key",
         F.coalesce(F.col("min_key") < prior_max, F.lit(False)).alias("overlaps"),
-    ).orderBy("file_name")
+    ).orderBy("file_name", "min_key")
 
 
 def bitmap_summary(df: DataFrame, column: str = "status", id_col: str = "order_id") -> DataFrame:

@@ -128,7 +128,7 @@ def profile_columns_approx(df: DataFrame, cols: Sequence[str] | None = None, rsd
     the driver.
     """
     cols = list(cols or df.columns)
-    approx = _profile(df, cols, lambda c: F.approx_count_distinct(c, rsd)).cache()
+    approx = _profile(df, cols, lambda c: F.approx_count_distinct(c, rsd)).checkpoint()
     small = [r["column_name"] for r in approx.where(F.col("distinct_count") < 2000).select("column_name").collect()]
     if not small:
         return approx
@@ -158,9 +158,13 @@ def profile_sql(table: str, schema: StructType, table_column: bool = False) -> s
 
 
 def _ranked_values(values: DataFrame, partitions: int) -> DataFrame:
-    """Distinct values with count, rank and cumulative count, by prefix sums."""
+    """Distinct values with count, rank and cumulative count, by prefix sums.
+
+    The range-partitioned values are written to the checkpoint folder, so that
+    totals and running sums see the same partition borders.
+    """
     freq = values.groupBy("v").agg(F.count(F.lit(1)).alias("cnt"))
-    ranged = freq.repartitionByRange(partitions, "v").withColumn("_pid", F.spark_partition_id())
+    ranged = freq.repartitionByRange(partitions, "v").withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("_pid").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("_cum", F.sum("cnt").over(local)).withColumn("_rank", F.count(F.lit(1)).over(local))
     totals = ranged.groupBy("_pid").agg(F.sum("cnt").alias("_pc"), F.count(F.lit(1)).alias("_pr"))
@@ -213,36 +217,24 @@ def column_histogram_approx(
     above ``buckets`` decides at once, otherwise the (then small) value table
     is counted exactly. Endpoints come from one ``percentile_approx`` sketch
     (rank error at most N / ``accuracy``); their cumulative counts are exact,
-    from one more pass that buckets every value against the endpoints.
+    from one more pass over the values.
     """
-    from pyspark.ml.feature import Bucketizer
-
     values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
     est = values.agg(F.approx_count_distinct("v", 0.01).alias("e")).first()["e"]
     if est <= 2 * buckets:
         exact = column_histogram(df, column, buckets)
         if exact.where(F.col("histogram_type") == "FREQUENCY").limit(1).count() > 0:
             return exact
+    if not est:
+        return column_histogram(df, column, buckets)
     fractions = [b / buckets for b in range(1, buckets + 1)]
-    ends = values.agg(F.percentile_approx("v", fractions, accuracy).alias("p")).first()["p"]
-    splits = [float("-inf")] + sorted({float(e) + 1.0 for e in ends}) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_x", outputCol="_slot").transform(
-        values.select(F.col("v").cast("double").alias("_x"))
-    )
-    per_slot = bucketed.groupBy("_slot").agg(F.count(F.lit(1)).alias("_c"))
-    upto = Window.orderBy("_slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = per_slot.select(F.col("_slot").cast("int").alias("_slot"), F.sum("_c").over(upto).alias("cumulative_count"))
-    spark = df.sparkSession
-    slot_of = {s - 1.0: i for i, s in enumerate(splits[1:-1])}
-    rows = [(b + 1, int(e), slot_of[float(e)]) for b, e in enumerate(ends)]
-    endpoints = spark.createDataFrame(rows, "bucket int, endpoint_value long, _slot int")
-    # Slots with no values have no count row; take the nearest lower slot's count.
-    filled = endpoints.join(cum.withColumnRenamed("_slot", "_s"), F.col("_s") <= F.col("_slot"), "left")
-    best = filled.groupBy("bucket", "endpoint_value").agg(F.max("cumulative_count").alias("cumulative_count"))
-    return best.select(
-        F.lit("HEIGHT BALANCED").alias("histogram_type"), "bucket", "endpoint_value",
-        F.coalesce(F.col("cumulative_count"), F.lit(0)).cast("long").alias("cumulative_count"),
-    )
+    ends = [int(e) for e in values.agg(F.percentile_approx("v", fractions, accuracy).alias("p")).first()["p"]]
+    # One exact count per distinct endpoint, all in one pass; only the counts come back.
+    borders = sorted(set(ends))
+    counts = values.agg(*[F.count_if(F.col("v") <= F.lit(e)) for e in borders]).first()
+    upto = dict(zip(borders, counts))
+    rows = [("HEIGHT BALANCED", b + 1, e, upto[e]) for b, e in enumerate(ends)]
+    return df.sparkSession.createDataFrame(rows, "histogram_type string, bucket int, endpoint_value long, cumulative_count long")
 
 
 COLUMN_HISTOGRAM_SQL = """

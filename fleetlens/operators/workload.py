@@ -401,7 +401,7 @@ def plan_step_flags(plan_steps: DataFrame, cost: int = 1000, skew: float = 10.0)
     est = F.col("estimated_rows").cast("double")
     act = F.col("actual_rows").cast("double")
     checks = [
-        ("FULL_SCAN", "WARN", op.contains("FULL")),
+        ("FULL_SCAN", "WARN", op.contains("TABLE ACCESS FULL")),
         ("CARTESIAN_JOIN", "WARN", op.contains("CARTESIAN")),
         ("SORT", "WARN", op.startswith("SORT")),
         ("HIGH_COST", "WARN", F.col("cost") > cost),
@@ -458,5 +458,9 @@ def run_statement_latency_percentiles(spark: SparkSession, data_dir: str) -> Dat
     return statement_latency_percentiles(_log(spark, data_dir))
 
 
+def run_plan_step_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan_step_flags(read_table(spark, data_dir, "plan_steps").distinct())
+
+
 def run_slow_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return slow_statements(_log(spark, data_dir))

@@ -1,12 +1,14 @@
-"""Batch-by-batch jobs: current-state upserts, running summaries and health history.
+"""Incremental jobs: current-state upserts, running summaries and health history.
 
-Each job reads the table's commit log, skips batches already committed and
-commits the rest in order, so a re-run changes nothing and a restart resumes
-at the first batch not yet merged.
+Each job compares its input with the rows already committed and commits what
+is new. A re-run changes nothing; late rows and new sources are picked up
+whenever they arrive.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +26,11 @@ def merge_table_stats_latest(table_stats: DataFrame, target: str) -> DataFrame:
     """Upsert each capture of ``table_stats`` into a current-state table at
     ``target`` holding the newest row per table; returns the target.
 
-    Every capture not yet merged is committed as its own batch (one job writes
-    them all), then the table is compacted to one row per key. Re-merging a
-    capture is skipped by its batch id.
+    Rows of a source and capture not merged before are committed, then the
+    table is compacted to one row per key.
     """
     log = CommitLog(table_stats.sparkSession, target)
-    log.commit_many(table_stats, "captured_at", label=lambda v: v.isoformat())
+    log.commit_new(table_stats, [*TABLE_KEY, "captured_at"])
     return log.compact(merge_latest(TABLE_KEY, "captured_at"), table_stats.schema)
 
 
@@ -47,55 +48,35 @@ _SUMMARY_HOW = {
 }
 
 
-def _day_label(day) -> str:
-    return day.isoformat()
-
-
 def upsert_digest_summary(log_rows: DataFrame, target: str) -> DataFrame:
-    """Merge each arrival day of the statement log into a running per-pattern summary.
+    """Merge newly arrived statements into a running per-pattern summary.
 
-    A statement counts in the first day it arrives; ids merged by earlier runs
-    are kept in a sibling log and skipped, so a statement shipped again later
-    counts once. Each pending day becomes one batch of per-pattern totals (one
-    job writes them all) and the summary is then compacted.
+    The ids of merged statements are kept in a sibling log, so a statement
+    that is shipped again counts once and one that arrives late still counts.
+    Copies are removed on narrow rows; each distinct text is normalised once.
     """
-    spark = log_rows.sparkSession
-    summary = CommitLog(spark, target)
-    seen = CommitLog(spark, f"{target}/seen_ids")
-    day = F.to_date("logged_at")
-    rows = log_rows.select(
-        "statement_id", day.alias("batch_day"), "source_id", "schema_name", "sql_text", "timer_wait", "event_time"
-    )
-    # Arrival days come from a scan of one column; the heavy per-statement
-    # aggregate below then runs once, while it is written.
-    days = [r[0] for r in log_rows.select(day.alias("d")).distinct().collect()]
-    done = summary.batches()
-    old_ids = seen.read_log(batches=done)
-    if old_ids is not None:
-        rows = rows.join(old_ids.select("statement_id"), "statement_id", "left_anti")
-    first = rows.groupBy("statement_id").agg(
-        F.min_by(F.struct("batch_day", "source_id", "schema_name", "sql_text", "timer_wait", "event_time"), "batch_day").alias("_r")
-    ).select(
-        "statement_id", "_r.batch_day", "_r.source_id", schema_key("_r.schema_name").alias("schema_key"),
-        digest_text("_r.sql_text").alias("digest_text"), "_r.timer_wait", "_r.event_time",
-    )
-    # Each statement's first arrival, with its pattern, is written first: a
-    # stop before the summary commit leaves rows of batches the summary does
-    # not name, and those are ignored above until redone. The totals are then
-    # summed from these written rows, not from the log again.
-    seen.commit_many(first, "batch_day", _day_label, values=days)
-    pending = {_day_label(d) for d in days} - done
-    arrived = seen.read_log(batches=pending)
-    if arrived is None:
-        return summary.compact(merge_totals(DIGEST_KEY, _SUMMARY_HOW))
-    totals = arrived.groupBy("batch_day", *DIGEST_KEY).agg(
-        F.count(F.lit(1)).alias("executions"),
-        F.sum("timer_wait").alias("sum_timer_wait"),
-        F.max("timer_wait").alias("max_timer_wait"),
-        F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("last_seen"),
-    )
-    summary.commit_many(totals, "batch_day", _day_label, keep_batch_col=False, values=days)
+    summary = CommitLog(log_rows.sparkSession, target)
+    seen = CommitLog(log_rows.sparkSession, f"{target}/seen_ids")
+    rows = log_rows.select("statement_id", "source_id", "schema_name", "sql_id", "timer_wait", "event_time").distinct()
+    merged = seen.read_log(batches=summary.batches())
+    if merged is not None:
+        rows = rows.join(merged.select("statement_id"), "statement_id", "left_anti")
+    patterns = log_rows.select("sql_id", "sql_text").dropDuplicates(["sql_id"]).select("sql_id", digest_text("sql_text").alias("digest_text"))
+    arrived = rows.join(patterns, "sql_id").withColumn("schema_key", schema_key("schema_name")).drop("sql_id", "schema_name")
+    # The statements are written first and summed from there. A stop before the
+    # summary commit leaves a batch that the summary does not name, and that
+    # is ignored above.
+    batch = f"run-{uuid4().hex}"
+    if merged is None or not rows.isEmpty():
+        seen.commit(arrived, batch)
+        totals = seen.read_log(batches={batch}).groupBy(*DIGEST_KEY).agg(
+            F.count(F.lit(1)).alias("executions"),
+            F.sum("timer_wait").alias("sum_timer_wait"),
+            F.max("timer_wait").alias("max_timer_wait"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+        )
+        summary.commit(totals, batch)
     return summary.compact(merge_totals(DIGEST_KEY, _SUMMARY_HOW))
 
 
@@ -110,8 +91,8 @@ def index_health_history(catalog: DataFrame, index_stats: DataFrame, history: st
     """Append the health sweep of every capture not yet recorded to an
     append-only history at ``history``; returns the whole history.
 
-    Each capture is one batch; captures already in the history are skipped by
-    batch id, so re-runs and restarts add no rows twice.
+    Index rows of a capture that are already in the history are skipped, so
+    re-runs and restarts add no rows twice.
     """
     log = CommitLog(catalog.sparkSession, history)
     valid = catalog.where(F.col("status") == "VALID").select(*INDEX_KEY).distinct()
@@ -119,7 +100,7 @@ def index_health_history(catalog: DataFrame, index_stats: DataFrame, history: st
         "source_id", "captured_at", "table_name", "index_name", "height", "leaf_rows", "deleted_leaf_rows",
         round_ratio(F.col("deleted_leaf_rows").cast("decimal(38,0)") * 100, "leaf_rows", 2).alias("pct_deleted"),
     )
-    log.commit_many(sweep, "captured_at", label=lambda v: v.isoformat())
+    log.commit_new(sweep, ["source_id", "captured_at", "table_name", "index_name"])
     return log.read_log()
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,28 +32,29 @@ def statement_log_problems():
     return F.when(text != "", text)
 
 
-def ingest_statement_log(
-    spark: SparkSession, raw: str | list[str], target: str, fmt: str = "parquet", batch: str | None = None
-) -> DataFrame:
+def _quarantine(log: CommitLog, bad: DataFrame) -> None:
+    """Add the rejected rows that are not in quarantine yet, repeated ones as often as they came."""
+    known = log.read_log()
+    if known is not None:
+        bad = bad.exceptAll(known.select(*bad.columns))
+    if not bad.isEmpty():
+        log.commit(bad, f"run-{uuid4().hex}")
+
+
+def ingest_statement_log(spark: SparkSession, raw: str | list[str], target: str, fmt: str = "parquet") -> DataFrame:
     """Load raw statement-log exports into a clean table partitioned by event date.
 
     Invalid rows are written to ``target/_quarantine`` with their reason.
     Valid rows are reduced to one per ``statement_id`` and rows whose id is
     already in the table are skipped, so re-shipped statements and re-runs add
-    nothing. Late rows land in the partition of their own event date.
+    nothing, while new files in a known folder are loaded. Late rows land in
+    the partition of their own event date.
     """
-    batch = batch or (raw if isinstance(raw, str) else ",".join(raw))
     rows = load_snapshot(spark, raw, SCHEMAS["statement_log"], fmt).withColumn("_problem", statement_log_problems())
     clean = CommitLog(spark, f"{target}/table")
-    quarantine = CommitLog(spark, f"{target}/_quarantine")
-    if batch not in clean.batches():
-        bad = rows.where(F.col("_problem").isNotNull()).withColumnRenamed("_problem", "reason")
-        quarantine.commit(bad, batch)
-        good = rows.where(F.col("_problem").isNull()).drop("_problem").dropDuplicates(["statement_id"])
-        existing = clean.read_log()
-        if existing is not None:
-            good = good.join(existing.select("statement_id"), "statement_id", "left_anti")
-        clean.commit(good.withColumn("event_date", F.to_date("event_time")), batch, partition_by=["event_date"])
+    _quarantine(CommitLog(spark, f"{target}/_quarantine"), rows.where(F.col("_problem").isNotNull()).withColumnRenamed("_problem", "reason"))
+    good = rows.where(F.col("_problem").isNull()).drop("_problem").dropDuplicates(["statement_id"])
+    clean.commit_new(good.withColumn("event_date", F.to_date("event_time")), ["statement_id"], partition_by=["event_date"])
     cols = [f.name for f in SCHEMAS["statement_log"].fields] + ["event_date"]
     return clean.read_log().select(*cols)
 
@@ -82,16 +84,13 @@ def _ingest_one(spark: SparkSession, name: str, path: str, target: str) -> tuple
     rows = rows.withColumn("_problem", F.when(missing != "", missing))
     bad = rows.where(F.col("_problem").isNotNull()).withColumnRenamed("_problem", "reason")
     kept = rows.where(F.col("_problem").isNull()).drop("_problem").distinct()
-    quarantine = CommitLog(spark, f"{target}/_quarantine/{name}")
+    _quarantine(CommitLog(spark, f"{target}/_quarantine/{name}"), bad)
     clean = CommitLog(spark, f"{target}/{name}")
-    if path not in clean.batches():
-        quarantine.commit(bad, path)
-        clean.commit(kept, path, partition_by=["source_id"])
-    # Counts come from Parquet footers of the source and of this batch's
-    # written folders; no row is read again.
-    rows_read = rows.count()
-    rejected = quarantine.read_log(bad.schema, batches={path}).count()
-    written = clean.read_log(kept.schema, batches={path}).count()
+    known = clean.read_log()
+    fresh = kept if known is None else kept.subtract(known.select(*kept.columns))
+    if known is None or not fresh.isEmpty():
+        clean.commit(fresh, f"run-{uuid4().hex}", partition_by=["source_id"])
+    rows_read, rejected, written = rows.count(), bad.count(), kept.count()
     return name, rows_read, rejected, rows_read - rejected - written, written
 
 
@@ -101,8 +100,8 @@ def ingest_telemetry_exports(
     """Load each export with its declared schema, reject incomplete rows, drop
     repeated copies and write each clean table partitioned by ``source_id``.
 
-    Returns one count row per table. A table already ingested from the same
-    export is not written again. Tables are independent, so up to
+    Returns one count row per table, over all rows of its export. Rows already
+    in a clean table are not written again. Tables are independent, so up to
     ``parallel`` of them are ingested at once as concurrent Spark jobs; the
     scheduler shares the executors between them.
     """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.plans.commitlog import CommitLog, merge_totals
+from fleetlens.plans.commitlog import CommitLog
 from fleetlens.session import new_work_dir, stream_glob
 from fleetlens.sources.tables import SCHEMAS
 
@@ -19,53 +19,36 @@ def stream_blocking_alerts(
     checkpoint: str,
     min_waiters: int = 2,
     min_wait_seconds: int = 300,
-    arrival_delay: str = "1 hour",
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Blockers holding up at least ``min_waiters`` sessions, or one for at least
     ``min_wait_seconds``, per source and sample, from a stream of samples.
 
-    Repeated sample rows are removed in the stream under a watermark on the
-    sample time (read as a session-time-zone timestamp, as watermarks require).
-    Each micro-batch adds its waiter counts and maximum waits per blocker to a
-    commit-log table keyed by the micro-batch id, so a sample split across
-    micro-batches is still counted whole and a replay counts nothing twice.
-    The blocker need not be present in the sample.
+    Each micro-batch stores its distinct waiting sessions in a commit-log table
+    under the micro-batch id, so a replay stores nothing twice. Waiters are
+    counted over all stored rows: a sample split across micro-batches counts
+    whole, repeated rows count once, and exports may arrive late and in any
+    order. The blocker need not be present in the sample.
     """
     reader = spark.readStream.schema(SCHEMAS["session_samples"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    waits = (
-        reader.parquet(source)
-        .withColumn("_arrival", F.col("sample_time").cast("timestamp"))
-        .withWatermark("_arrival", arrival_delay)
-        .dropDuplicates(["source_id", "sample_time", "sid", "_arrival"])
-        .where(F.col("blocking_session").isNotNull())
-        .select("source_id", "sample_time", F.col("blocking_session").alias("blocking_sid"), "sid", "seconds_in_wait")
+    waits = reader.parquet(source).where(F.col("blocking_session").isNotNull()).select(
+        "source_id", "sample_time", F.col("blocking_session").alias("blocking_sid"), "sid", "seconds_in_wait"
     )
     table = CommitLog(spark, target)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy(*BLOCKER_KEY).agg(
-            F.count(F.lit(1)).alias("waiter_count"), F.max("seconds_in_wait").alias("max_wait_seconds")
-        )
-        table.commit(totals, f"epoch-{batch_id}")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.commit(batch.distinct(), f"epoch-{batch_id}")
 
-    q = (
-        waits.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    out = table.compact(merge_totals(BLOCKER_KEY, {"waiter_count": "sum", "max_wait_seconds": "max"}))
-    if out is None:
-        return spark.createDataFrame(
-            [], "source_id bigint, sample_time timestamp_ntz, blocking_sid bigint, waiter_count bigint, max_wait_seconds bigint"
-        )
-    return out.where((F.col("waiter_count") >= min_waiters) | (F.col("max_wait_seconds") >= min_wait_seconds)).select(
-        *BLOCKER_KEY, "waiter_count", "max_wait_seconds"
+    waits.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    stored = table.read_log()
+    if stored is None:
+        stored = spark.createDataFrame([], "source_id bigint, sample_time timestamp_ntz, blocking_sid bigint, sid bigint, seconds_in_wait bigint")
+    totals = stored.distinct().groupBy(*BLOCKER_KEY).agg(
+        F.count_distinct("sid").alias("waiter_count"), F.max("seconds_in_wait").alias("max_wait_seconds")
     )
+    return totals.where((F.col("waiter_count") >= min_waiters) | (F.col("max_wait_seconds") >= min_wait_seconds))
 
 
 STREAM_BLOCKING_ALERTS_SQL = """
