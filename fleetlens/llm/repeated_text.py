@@ -1,6 +1,6 @@
 """Remove long passages that occur more than once, found by a distributed suffix sort.
 
-Two equal strings of 200 bytes hold the same anchor: the 32-byte piece with
+Two equal strings of 200 bytes hold the same anchor: the 48-byte piece with
 the smallest hash. So strings are dealt out by their anchors, and only
 anchors that occur twice are looked at further. Within a group, suffixes are
 merge-sorted. A comparison finds the common extension of two suffixes by
@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.words import _LETTERS, mix, powers, runs, text_bytes
 
-LENGTH, PIECE = 200, 32
+LENGTH, PIECE = 200, 48
 #: Strings are compared in blocks of neighbours; all strings of a block share LENGTH - BLOCK + 1 bytes.
-BLOCK = 64
+BLOCK = LENGTH - PIECE + 1
 SHARED = LENGTH - BLOCK + 1
 #: A sort handles about so many bytes at a time, cut between groups.
-SORT_BYTES = 4 << 20
+SORT_BYTES = 1 << 20
 
 
 class PrefixHashes:
@@ -119,7 +119,7 @@ def _suffix_order(keys: np.ndarray, begins: np.ndarray, ends: np.ndarray, data:
     Python's sort is a merge sort. Each comparison finds the common length by
     halving, with one pair of hashes a step.
     """
-    sums, power = hashes.sums.tolist(), hashes.power[1].tolist()
+    sums, power = memoryview(hashes.sums), memoryview(hashes.power[1])
     full = (1 << 64) - 1
     begin, end = begins.tolist(), ends.tolist()
 
