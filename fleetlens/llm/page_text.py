@@ -34,6 +34,9 @@ LEAST_PAGES = 8
 #: Importance (0 to 1) under which a branch is part of the frame, and which its pages must reach.
 LEAST_IMPORTANCE, VARIED = 0.2, 0.5
 
+#: Up to so many sites with frame branches are sent to all tasks; beyond, pages are shuffled by host.
+BROADCAST_SITES = 20_000
+
 _NAMES = re.compile(r"[a-z]+")
 
 
@@ -186,7 +189,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     NULL and empty pages give an empty text; pages without a host form a site
     of their own. Repeated rows each give a row. An empty table gives no rows.
     """
-    frames = site_frames(pages).withColumnRenamed("host", "_frame_host")
+    frames = site_frames(pages).withColumnRenamed("host", "_frame_host").checkpoint()
+    if frames.count() <= BROADCAST_SITES:
+        frames = F.broadcast(frames)
 
     @F.pandas_udf("string")
     def text_of(html: pd.Series, dropped: pd.Series) -> pd.Series:
