@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.exprs import DEC0, MB, latest_rows, round_ratio
@@ -182,15 +182,29 @@ FROM r
 """
 
 
+def dead_pct() -> Column:
+    """Dead rows of a table as a percentage of its live rows."""
+    return round_ratio(F.col("dead_rows").cast("decimal(38,0)") * 100, "num_rows", 2)
+
+
+def has_dead_rows() -> Column:
+    """Whether a table can be vacuumed: only PostgreSQL keeps dead rows."""
+    return (F.col("platform") == "postgresql") & (F.col("dead_rows") > 0)
+
+
+def vacuum_due(above_pct: float = 20) -> Column:
+    return F.coalesce(has_dead_rows() & (dead_pct() > above_pct), F.lit(False))
+
+
 def vacuum_candidates(table_stats: DataFrame, above_pct: float = 20) -> DataFrame:
     """PostgreSQL tables with dead rows at each source's latest capture: their
     share of the live rows, and whether it is above ``above_pct``."""
-    latest = latest_rows(table_stats, "captured_at").where((F.col("platform") == "postgresql") & (F.col("dead_rows") > 0))
     return (
-        latest.withColumn("dead_pct", round_ratio(F.col("dead_rows").cast("decimal(38,0)") * 100, "num_rows", 2))
+        latest_rows(table_stats, "captured_at")
+        .where(has_dead_rows())
         .select(
-            "source_id", "schema_name", "table_name", "num_rows", "dead_rows", "dead_pct",
-            F.coalesce(F.col("dead_pct") > above_pct, F.lit(False)).alias("vacuum_due"),
+            "source_id", "schema_name", "table_name", "num_rows", "dead_rows", dead_pct().alias("dead_pct"),
+            vacuum_due(above_pct).alias("vacuum_due"),
         )
         .orderBy(F.desc_nulls_last("dead_pct"))
     )

@@ -44,9 +44,12 @@ def check_destination(df: DataFrame, dst: str) -> None:
 
 
 def _clustered_write(df: DataFrame, keys: Sequence[str], path: str, files: int, bloom: Sequence[str] = (),
-                     rows_per_file: int | None = None) -> DataFrame:
+                     rows_per_file: int | None = None, split_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` in files that follow one another in ``keys``. A key goes to one
+    file, unless ``split_by`` names columns by which a hot key can be divided."""
     check_destination(df, path)
-    w = df.repartitionByRange(files, *keys).sortWithinPartitions(*keys).write.mode("errorifexists")
+    ties = [F.xxhash64(*split_by)] if split_by else []
+    w = df.repartitionByRange(files, *keys, *ties).sortWithinPartitions(*keys).write.mode("errorifexists")
     for c in bloom:
         w = w.option(f"parquet.bloom.filter.enabled#{c}", "true")
     if rows_per_file:
@@ -66,9 +69,10 @@ def cluster_table(df: DataFrame, keys: Sequence[str], path: str, files: int = 64
 
 
 def covering_projection(df: DataFrame, keys: Sequence[str], include: Sequence[str], path: str, files: int = 64) -> DataFrame:
-    """Narrow clustered copy holding only key and included columns."""
+    """Narrow clustered copy holding only key and included columns. A key with
+    many rows is spread over neighbouring files."""
     cols = list(dict.fromkeys([*keys, *include]))
-    return _clustered_write(df.select(*cols), keys, path, files)
+    return _clustered_write(df.select(*cols), keys, path, files, split_by=cols)
 
 
 def partial_projection(df: DataFrame, keys: Sequence[str], predicate: Column, path: str, files: int = 64) -> DataFrame:

@@ -51,8 +51,8 @@ WHERE status = 'ACTIVE' AND username IS NOT NULL AND wait_class <> 'Idle'
 def blocking_sessions(samples: DataFrame, log: DataFrame) -> DataFrame:
     """Each waiting session beside its blocker (one hop) and the blocker's statement.
 
-    The blocker's text is read from the log only for the statement ids that
-    blockers run (semi join first), so the log's texts are never all shuffled.
+    Repeats of a text in the log are dropped before the shuffle, so a popular
+    statement costs one row per task.
     """
     s = distinct_samples(samples, "blocking_session", "username", "event", "seconds_in_wait", "status", "sql_id")
     waiters = s.where(F.col("blocking_session").isNotNull()).select(
@@ -71,16 +71,8 @@ def blocking_sessions(samples: DataFrame, log: DataFrame) -> DataFrame:
         F.col("sql_id").alias("_blocker_sql_id"),
     )
     pairs = waiters.join(blockers, [*SAMPLE, "blocking_sid"], "inner")
-    wanted = pairs.where(F.col("_blocker_sql_id").isNotNull()).select(
-        "source_id", F.col("_blocker_sql_id").alias("sql_id")
-    )
-    texts = (
-        log.select("source_id", "sql_id", "sql_text")
-        .join(wanted, ["source_id", "sql_id"], "left_semi")
-        .groupBy("source_id", "sql_id")
-        .agg(F.any_value("sql_text").alias("blocking_sql"))
-        .withColumnRenamed("sql_id", "_blocker_sql_id")
-    )
+    # The text comes from the source's own log, so a statement that it lacks has none.
+    texts = log.select("source_id", F.col("sql_id").alias("_blocker_sql_id"), F.col("sql_text").alias("blocking_sql")).distinct()
     return pairs.join(texts, ["source_id", "_blocker_sql_id"], "left").select(
         "source_id", "sample_time", "blocking_sid", "blocking_user", "blocking_status",
         "waiting_sid", "waiting_user", "wait_event", "wait_seconds", "blocking_sql",
@@ -190,6 +182,57 @@ SELECT source_id, wait_class, event, samples,
 """
 
 
+def blocking_incidents(samples: DataFrame) -> DataFrame:
+    """Periods in which sessions of a source were blocked, with the main blocker.
+
+    Each blocked row is a wait that ends at its sample. Waits that overlap or
+    touch form one incident. All waits of one sample end together, so they are
+    first merged into one row per sample; only those rows are put in order.
+    """
+    blocked = samples.where(F.col("blocking_session").isNotNull())
+    lasted = F.greatest(F.coalesce("seconds_in_wait", F.lit(0)), F.lit(0))
+    spans = blocked.groupBy(*SAMPLE).agg(F.max(lasted).alias("_secs")).select(
+        *SAMPLE, (F.col("sample_time") - F.make_dt_interval(secs=F.col("_secs"))).alias("_start")
+    )
+    order = Window.partitionBy("source_id").orderBy("_start", "sample_time")
+    until = F.max("sample_time").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("_start") > F.col("_until"), F.lit(True))
+    merged = spans.withColumn("_until", until).withColumn("_incident", F.count_if(opens).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    incident = ["source_id", "_incident"]
+    periods = merged.groupBy(*incident).agg(F.min("_start").alias("started_at"), F.max("sample_time").alias("ended_at"))
+    waits = (
+        blocked.select(*SAMPLE, "sid", "blocking_session").join(merged.select(*SAMPLE, "_incident"), SAMPLE)
+        .select(*incident, "sid", "blocking_session").distinct()
+    )
+    sessions = waits.groupBy(*incident).agg(F.count_distinct("sid").alias("blocked_sessions"))
+    blockers = (
+        waits.groupBy(*incident, "blocking_session").agg(F.count("sid").alias("_held"))
+        .groupBy(*incident)
+        .agg(
+            F.count(F.lit(1)).alias("blockers"),
+            F.max_by("blocking_session", F.struct("_held", -F.col("blocking_session"))).alias("main_blocker"),
+        )
+    )
+    seconds = (F.col("ended_at") - F.col("started_at")).cast("interval second").cast("decimal(18,6)").cast("double")
+    return periods.join(sessions, incident).join(blockers, incident).select(
+        "source_id", "started_at", "ended_at", seconds.alias("duration_secs"), "blocked_sessions", "blockers", "main_blocker"
+    )
+
+
+BLOCKING_INCIDENTS_SQL = """
+WITH w AS (SELECT DISTINCT source_id, sid, blocking_session AS b, sample_time AS e,
+                  sample_time - to_seconds(greatest(coalesce(seconds_in_wait, 0), 0)) AS s
+           FROM session_samples WHERE blocking_session IS NOT NULL),
+o AS (SELECT *, max(e) OVER (PARTITION BY source_id ORDER BY s, e, sid, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS u FROM w),
+i AS (SELECT *, sum(CASE WHEN s <= u THEN 0 ELSE 1 END) OVER (PARTITION BY source_id ORDER BY s, e, sid, b ROWS UNBOUNDED PRECEDING) AS n FROM o),
+m AS (SELECT source_id, n, b FROM i GROUP BY source_id, n, b
+      QUALIFY row_number() OVER (PARTITION BY source_id, n ORDER BY count(DISTINCT sid) DESC, b) = 1)
+SELECT source_id, min(s) AS started_at, max(e) AS ended_at, date_diff('microsecond', min(s), max(e)) / 1e6 AS duration_secs,
+       count(DISTINCT sid) AS blocked_sessions, count(DISTINCT i.b) AS blockers, any_value(m.b) AS main_blocker
+FROM i JOIN m USING (source_id, n) GROUP BY source_id, n
+"""
+
+
 def run_active_session_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_session_waits(read_table(spark, data_dir, "session_samples"))
 
@@ -204,3 +247,7 @@ def run_blocking_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_session_wait_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_wait_profile(read_table(spark, data_dir, "session_samples"))
+
+
+def run_blocking_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocking_incidents(read_table(spark, data_dir, "session_samples"))

@@ -3,8 +3,8 @@
 Every group, join and top-k includes ``source_id``. A statement shipped twice
 arrives as identical copies, so copies are removed by ``statement_id`` before
 anything is counted; only the columns a report needs travel through that
-shuffle (full statement texts are fetched afterwards for the few rows that
-survive the top-k). Aggregates are partial on the map side, so a hot
+shuffle. Texts and patterns are joined on ``sql_id`` afterwards, each distinct
+text once. Aggregates are partial on the map side, so a hot
 statement or a busy source is combined before it is shuffled.
 """
 
@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.exprs import (
     DEC0,
     as_col,
     digest_text,
+    ps_to_ms,
     round_ratio,
     schema_key,
     top_k,
@@ -70,10 +71,8 @@ def top_sql_by_elapsed(log: DataFrame, more_than: int = 5, k: int = 10) -> DataF
         round_ratio("_gets", "executions", 0).alias("bufgets_per_exec"),
     )
     best = top_k(g, ["source_id"], [F.desc_nulls_last("avg_elapsed_secs"), F.asc("sql_id")], k)
-    texts = statement_texts(log, best).select(
-        "source_id", "sql_id", F.substring("sql_text", 1, 100).alias("sql_text_prefix")
-    )
-    return best.join(texts, ["source_id", "sql_id"], "left")
+    prefixes = log.select("sql_id", F.substring("sql_text", 1, 100).alias("sql_text_prefix")).distinct()
+    return best.join(prefixes, "sql_id", "left").select(*best.columns, "sql_text_prefix")
 
 
 TOP_SQL_BY_ELAPSED_SQL = f"""
@@ -90,18 +89,13 @@ SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY source_id
 """
 
 
-def statement_texts(log: DataFrame, keys: DataFrame) -> DataFrame:
-    """The text of each (source_id, sql_id) in ``keys``, read only for those keys.
+def statement_texts(log: DataFrame) -> DataFrame:
+    """(sql_id, sql_text), each text once: ``sql_id`` is a hash of the text.
 
-    The semi join filters the log before any text is shuffled; ``keys`` is a
-    top-k result, bounded by k per source.
+    Repeats are dropped before the shuffle, so it carries each text at most
+    once per task, however often the statement ran.
     """
-    return (
-        log.select("source_id", "sql_id", "sql_text")
-        .join(keys.select("source_id", "sql_id"), ["source_id", "sql_id"], "left_semi")
-        .groupBy("source_id", "sql_id")
-        .agg(F.any_value("sql_text").alias("sql_text"))
-    )
+    return log.select("sql_id", "sql_text").distinct()
 
 
 def top_sql_by_disk_reads(log: DataFrame, reads: int = 1000, execs: int = 10, k: int = 20) -> DataFrame:
@@ -119,7 +113,7 @@ def top_sql_by_disk_reads(log: DataFrame, reads: int = 1000, execs: int = 10, k:
         .withColumn("gets_per_exec", round_ratio("_gets", "executions", 2))
     )
     best = top_k(g, ["source_id"], [F.desc_nulls_last("reads_per_exec"), F.asc("sql_id")], k)
-    return best.join(statement_texts(log, best), ["source_id", "sql_id"], "left").select(
+    return best.join(statement_texts(log), "sql_id", "left").select(
         "source_id",
         "sql_id",
         "sql_text",
@@ -144,20 +138,22 @@ FROM g QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY reads_per_exec
 # ---------------------------------------------------------------- digests
 
 
+def patterns(log: DataFrame) -> DataFrame:
+    """(sql_id, digest_text): each distinct text is normalised once."""
+    return statement_texts(log).select("sql_id", digest_text().alias("digest_text"))
+
+
 def _digest_groups(log: DataFrame) -> DataFrame:
-    """Digest totals per source, schema and pattern, with the timed-row count."""
+    """Digest totals per source, schema and pattern, with the timed-row count.
+
+    Runs are totalled per statement before patterns are joined, so neither
+    texts nor patterns are shuffled with every run.
+    """
     stmts = once(
-        log.withColumn("schema_key", schema_key()).withColumn("digest_text", digest_text()),
-        "source_id",
-        "schema_key",
-        "digest_text",
-        "sql_id",
-        "timer_wait",
-        "rows_examined",
-        "rows_sent",
-        "event_time",
+        log.withColumn("schema_key", schema_key()),
+        "source_id", "schema_key", "sql_id", "timer_wait", "rows_examined", "rows_sent", "event_time",
     )
-    return stmts.groupBy("source_id", "schema_key", "digest_text").agg(
+    totals = stmts.groupBy("source_id", "schema_key", "sql_id").agg(
         F.count(F.lit(1)).alias("executions"),
         dsum("timer_wait").alias("_sum_timer"),
         F.count("timer_wait").alias("_timed"),
@@ -166,7 +162,17 @@ def _digest_groups(log: DataFrame) -> DataFrame:
         F.sum("rows_sent").alias("sum_rows_sent"),
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
-        F.count_distinct("sql_id").alias("distinct_sql_ids"),
+    )
+    return totals.join(patterns(log), "sql_id").groupBy("source_id", "schema_key", "digest_text").agg(
+        F.sum("executions").alias("executions"),
+        F.sum("_sum_timer").alias("_sum_timer"),
+        F.sum("_timed").alias("_timed"),
+        F.max("max_timer_wait").alias("max_timer_wait"),
+        F.sum("sum_rows_examined").alias("sum_rows_examined"),
+        F.sum("sum_rows_sent").alias("sum_rows_sent"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.count(F.lit(1)).alias("distinct_sql_ids"),
     )
 
 
@@ -268,20 +274,17 @@ def digest_latency_regressions(
     averages are doubles.
     """
     at = dt.datetime.fromisoformat(split)
-    stmts = once(
-        log.withColumn("schema_key", schema_key()).withColumn("digest_text", digest_text()),
-        "source_id",
-        "schema_key",
-        "digest_text",
-        "timer_wait",
-        "event_time",
-    ).where(F.col("timer_wait").isNotNull())
+    timed = log.where(F.col("timer_wait").isNotNull()).withColumn("schema_key", schema_key())
     before = F.col("event_time") < F.lit(at)
-    g = stmts.groupBy("source_id", "schema_key", "digest_text").agg(
+    totals = once(timed, "source_id", "schema_key", "sql_id", "timer_wait", "event_time").groupBy("source_id", "schema_key", "sql_id").agg(
         F.count(F.when(before, 1)).alias("before_execs"),
         F.count(F.when(~before, 1)).alias("after_execs"),
-        F.sum(F.when(before, F.col("timer_wait").cast("decimal(20,0)"))).alias("_bs"),
-        F.sum(F.when(~before, F.col("timer_wait").cast("decimal(20,0)"))).alias("_as"),
+        dsum(F.when(before, F.col("timer_wait"))).alias("_bs"),
+        dsum(F.when(~before, F.col("timer_wait"))).alias("_as"),
+    )
+    g = totals.join(patterns(log), "sql_id").groupBy("source_id", "schema_key", "digest_text").agg(
+        *[F.sum(c).alias(c) for c in ("before_execs", "after_execs")],
+        *[F.sum(F.col(c).cast("decimal(24,0)")).alias(c) for c in ("_bs", "_as")],
     )
     g = g.where(
         (F.col("before_execs") >= min_execs)
@@ -326,14 +329,9 @@ def statement_latency_percentiles(log: DataFrame, accuracy: int = 10000) -> Data
     map-side, so a hot pattern never gathers its values in one task. The rank
     error is at most n / ``accuracy``; small groups are exact.
     """
-    stmts = once(
-        log.withColumn("schema_key", schema_key()).withColumn("digest_text", digest_text()),
-        "source_id",
-        "schema_key",
-        "digest_text",
-        "timer_wait",
-    ).where(F.col("timer_wait").isNotNull())
-    g = stmts.groupBy("source_id", "schema_key", "digest_text").agg(
+    timed = log.where(F.col("timer_wait").isNotNull()).withColumn("schema_key", schema_key())
+    stmts = once(timed, "source_id", "schema_key", "sql_id", "timer_wait")
+    g = stmts.join(patterns(log), "sql_id").groupBy("source_id", "schema_key", "digest_text").agg(
         F.count(F.lit(1)).alias("timed_execs"),
         F.percentile_approx("timer_wait", [0.5, 0.95, 0.99], accuracy).alias("_p"),
     )
@@ -387,6 +385,49 @@ SELECT statement_id, source_id, event_time, schema_name, sql_id, timer_wait, use
 FROM s WHERE timer_wait > 1000000000000 OR used_index = false
 """
 
+
+def daily_slow_log_review(log: DataFrame, secs: float = 1) -> DataFrame:
+    """Per day and pattern, runs over ``secs`` seconds or without an index, and
+    whether the pattern is new: not run at all, slow or not, on an earlier day."""
+    runs = once(
+        log.withColumn("schema_key", schema_key()), "event_time", "source_id", "schema_key", "sql_id", "timer_wait", "used_index"
+    ).withColumn("log_date", F.to_date("event_time"))
+    totals = runs.groupBy("log_date", "source_id", "schema_key", "sql_id").agg(
+        F.count(F.lit(1)).alias("executions"),
+        F.count_if(F.col("timer_wait") > int(round(secs * PS_PER_SEC))).alias("slow_executions"),
+        F.count_if(~F.col("used_index")).alias("unindexed_executions"),
+        dsum("timer_wait").alias("_sum"),
+        F.max("timer_wait").alias("_max"),
+    )
+    pattern = ["source_id", "schema_key", "digest_text"]
+    counts = ["executions", "slow_executions", "unindexed_executions"]
+    daily = totals.join(patterns(log), "sql_id").groupBy("log_date", *pattern).agg(
+        *[F.sum(c).alias(c) for c in counts], F.sum("_sum").alias("_sum"), F.max("_max").alias("_max")
+    )
+    first = F.min("log_date").over(Window.partitionBy(*pattern))
+    return (
+        daily.withColumn("is_new", F.col("log_date") == first)
+        .where(F.col("slow_executions") + F.col("unindexed_executions") > 0)
+        .select(
+            "log_date", *pattern, *counts,
+            (F.col("_sum").cast("double") / F.lit(1e9)).alias("total_ms"), ps_to_ms("_max").alias("max_ms"), "is_new",
+        )
+    )
+
+
+DAILY_SLOW_LOG_REVIEW_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM statement_log),
+d AS (SELECT CAST(event_time AS DATE) AS log_date, source_id, lower(schema_name) AS schema_key, {digest()} AS digest_text,
+             timer_wait, used_index FROM s),
+g AS (SELECT log_date, source_id, schema_key, digest_text, count(*) AS executions,
+             count(*) FILTER (WHERE timer_wait > 1000000000000) AS slow_executions,
+             count(*) FILTER (WHERE used_index = false) AS unindexed_executions,
+             CAST(sum(timer_wait) AS DOUBLE) / 1e9 AS total_ms, max(timer_wait) / 1e9 AS max_ms FROM d GROUP BY ALL)
+SELECT *, NOT EXISTS (SELECT 1 FROM g e WHERE e.source_id = g.source_id AND e.schema_key IS NOT DISTINCT FROM g.schema_key
+                        AND e.digest_text = g.digest_text AND e.log_date < g.log_date) AS is_new
+FROM g WHERE slow_executions > 0 OR unindexed_executions > 0
+"""
+
 # ---------------------------------------------------------------- plan checklist
 
 

@@ -7,10 +7,13 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from fleetlens.operators.workload import slow_statements
 from fleetlens.plans.incremental import index_health_history, merge_table_stats_latest, upsert_digest_summary
 from fleetlens.plans.ingest import ingest_statement_log, ingest_telemetry_exports
+from fleetlens.plans.reviews import write_daily_review
 from fleetlens.session import read_table
 from fleetlens.streaming.sessions import stream_blocking_alerts
+from fleetlens.streaming.statements import stream_slow_statements
 
 
 def rows(df):
@@ -71,3 +74,21 @@ def test_alerts_do_not_depend_on_the_order_of_exports(spark, sf0001, scratch_dir
         F.count_distinct("sid").alias("waiter_count"), F.max("seconds_in_wait").alias("max_wait_seconds")
     )
     assert rows(found) == rows(waits.where("waiter_count >= 2 OR max_wait_seconds >= 300"))
+
+
+def test_slow_statements_do_not_depend_on_the_order_of_exports(spark, sf0001, scratch_dir):
+    log = read_table(spark, sf0001, "statement_log")
+    source = f"{scratch_dir}/log"
+    os.makedirs(source)
+    newest_first = log.orderBy(F.desc("logged_at")).coalesce(1)
+    newest_first.write.option("maxRecordsPerFile", log.count() // 3 + 1).mode("append").parquet(source)
+    found = stream_slow_statements(spark, source, f"{scratch_dir}/t", f"{scratch_dir}/c", files_per_batch=1)
+    assert rows(found) == rows(slow_statements(log))
+
+
+def test_daily_review_run_again_with_late_rows(spark, sf0001, scratch_dir):
+    log = read_table(spark, sf0001, "statement_log")
+    write_daily_review(log.where("statement_id % 3 != 0"), f"{scratch_dir}/a")
+    again = write_daily_review(log, f"{scratch_dir}/a")
+    assert rows(again) == rows(write_daily_review(log, f"{scratch_dir}/b"))
+    assert again.count() == again.select("log_date", "source_id", "schema_key", "digest_text").distinct().count()

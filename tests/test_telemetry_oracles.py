@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fleetlens.operators import capacity as c
+from fleetlens.operators import executed_plans as e
 from fleetlens.operators import indexes as i
 from fleetlens.operators import sessions as s
 from fleetlens.operators import waits as w
@@ -35,6 +36,10 @@ CASES = [
     (i.run_unused_index_storage_waste, i.UNUSED_INDEX_STORAGE_WASTE_SQL),
     (i.run_index_write_overhead, i.INDEX_WRITE_OVERHEAD_SQL),
     (i.run_redundant_indexes, i.REDUNDANT_INDEXES_SQL),
+    (s.run_blocking_incidents, s.BLOCKING_INCIDENTS_SQL),
+    (e.run_plan_regressions, e.PLAN_REGRESSIONS_SQL),
+    (e.run_unindexed_filters, e.UNINDEXED_FILTERS_SQL),
+    (e.run_misestimated_tables, e.MISESTIMATED_TABLES_SQL),
     (c.run_stats_staleness, c.STATS_STALENESS_SQL),
     (c.run_tablespace_usage, c.TABLESPACE_USAGE_SQL),
     (c.run_table_sizes, c.TABLE_SIZES_SQL),
