@@ -275,3 +275,24 @@ def test_exact_distinct_counts_agree_with_spark_equality(spark):
     want = df.agg(*[F.count_distinct(c).alias(c) for c in df.columns]).first().asDict()
     got = {r.column_name: r.distinct_count for r in profile.profile_columns(df).collect()}
     assert got == want
+
+
+def test_hot_key_of_a_projection_is_split_over_files(spark, scratch_dir):
+    rows = spark.range(4000).select(F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(7).alias("k"), F.col("id").alias("v"))
+    copy = layout.covering_projection(rows, ["k"], ["v"], f"{scratch_dir}/copy", files=8)
+    assert _multiset(copy) == _multiset(rows)
+    files = copy.groupBy(F.col("_metadata.file_path")).agg(F.min("k").alias("low"), F.max("k").alias("high"), F.count("*").alias("n")).collect()
+    files.sort(key=lambda f: (f.low, f.high))
+    assert max(f.n for f in files) < 1500
+    assert all(a.high <= b.low for a, b in zip(files, files[1:]))
+
+
+def test_literal_heavy_pattern_is_reported(spark):
+    # Statements made up for this test: one pattern under 12 literals, another under 2.
+    texts = [f"select * from t where a = {i}" for i in range(12)] + [f"select b from t where a = '{i}'" for i in range(2)]
+    log = spark.createDataFrame(
+        [(n, 1, f"s{n}", t, 5, 1, 1, dt.datetime(2026, 10, 1)) for n, t in enumerate(texts)] * 2,
+        "statement_id long, source_id long, sql_id string, sql_text string, timer_wait long, rows_examined long, rows_sent long, event_time timestamp_ntz",
+    ).withColumn("schema_name", F.lit(None).cast("string"))
+    found = workload.literal_heavy_digests(log).collect()
+    assert [tuple(r) for r in found] == [(1, None, "SELECT * FROM T WHERE A = ?", 12, 12)]
