@@ -6,12 +6,15 @@ anchors that occur twice are looked at further. Within a group, suffixes are
 merge-sorted. A comparison finds the common extension of two suffixes by
 binary search over prefix hashes. Equal strings end up side by side and are
 then compared byte by byte.
+
+An anchor that stands in very many places, such as a common line, would fill
+one task. Its strings are dealt out again by digests of more of their bytes.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cmp_to_key
 
 import numpy as np
@@ -28,6 +31,10 @@ BLOCK = LENGTH - PIECE + 1
 SHARED = LENGTH - BLOCK + 1
 #: A sort handles about so many bytes at a time, cut between groups.
 SORT_BYTES = 1 << 20
+#: Strings of an anchor that stands in more places than this are dealt out again instead of sorted together.
+CROWD = 50_000
+#: So many neighbouring strings are first matched by what they have in common.
+NEIGHBOURS = 16
 
 
 class PrefixHashes:
@@ -91,13 +98,15 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             marked = np.asarray(starts.flatten()) + np.repeat(at[:-1], np.asarray(starts.value_lengths()))
             chosen = np.isin(first, marked)
             text, first, end, anchor = text[chosen], first[chosen], end[chosen], anchor[chosen]
+            crowded = run.column("crowded")
+            busy = np.isin(first, np.asarray(crowded.flatten()) + np.repeat(at[:-1], np.asarray(crowded.value_lengths())))
             parts = []
             for b in range(-(-LENGTH // BLOCK)):
                 shared = anchor - b * BLOCK
                 low, high = np.maximum(first, shared - BLOCK + 1), np.minimum(end, shared + 1)
                 some = low < high
-                parts.append((text[some], low[some], high[some], shared[some], np.full(some.sum(), b)))
-            text, low, high, shared, number = (np.concatenate(x) for x in zip(*parts))
+                parts.append((text[some], low[some], high[some], shared[some], np.full(some.sum(), b), busy[some]))
+            text, low, high, shared, number, busy = (np.concatenate(x) for x in zip(*parts))
             size = high - low + LENGTH - 1
             raw = data.tobytes()
             yield pa.RecordBatch.from_arrays(
@@ -108,8 +117,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(low - at[text]),
                     pa.array(shared - low),
                     pa.array([raw[a : a + n] for a, n in zip(low.tolist(), size.tolist())], pa.binary()),
+                    pa.array(busy),
                 ],
-                ["key", "digest", "owner", "start", "lead", "bytes"],
+                ["key", "digest", "owner", "start", "lead", "bytes", "crowded"],
             )
 
 
@@ -209,6 +219,43 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield solve(pa.Table.from_batches(held))
 
 
+def _codes(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Digests of what each `width` neighbouring strings of a piece have in common; `at` is the last string's start.
+
+    Strings are counted from the anchor, so equal strings of two pieces fall
+    in equal places. With a width of 1, only strings close to `near` are taken.
+    """
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for piece in batch.to_pylist():
+                data, strings = piece["bytes"], len(piece["bytes"]) - LENGTH + 1
+                if width == 1:
+                    places = [s for a in piece["near"] for s in range(max(0, a - NEIGHBOURS + 1), min(a + 1, strings))]
+                else:
+                    places = range(piece["lead"] % width, strings + width - 1, width)
+                rows += [(piece["key"], piece["digest"], piece["many"], a, hashlib.blake2b(data[a : a + LENGTH - width + 1], digest_size=16).digest()) for a in places]
+            columns = zip(*rows) if rows else [[]] * 5
+            types = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["key", "digest", "many", "at", "code"])
+
+    return digests
+
+
+def _crowded_edges(pieces: DataFrame) -> DataFrame:
+    """(key, digest, edges) of pieces around crowded anchors, without bringing an anchor's pieces together."""
+
+    def repeated(found: DataFrame, width: int) -> DataFrame:
+        codes = found.mapInArrow(_codes(width), "key long, digest long, many boolean, at long, code binary")
+        twice = codes.groupBy("code").agg(((F.min("digest") != F.max("digest")) | F.max("many")).alias("_twice")).where("_twice").select("code")
+        return codes.join(twice, "code").groupBy("key", "digest").agg(F.collect_list("at").alias("near"))
+
+    near = repeated(pieces, NEIGHBOURS)
+    same = repeated(pieces.join(near, ["key", "digest"]), 1)
+    return same.select("key", "digest", F.flatten(F.transform("near", lambda s: F.array(s, s + 1))).alias("edges"))
+
+
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Remove every byte that a repeated string covers, and describe what is left."""
     for batch in batches:
@@ -226,7 +273,7 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["owner", "n_removed", "n_spans", "kept_sha256", "kept", "spans"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept, spans): each text without its repeated passages.
 
     A byte goes if any string of 200 bytes that covers it also starts anywhere
@@ -234,6 +281,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     are left, or NULL where all are (then read the text); `spans` lists starts
     and ends of what went. All copies of a repeated passage go.
 
+    `crowd` only decides how strings are compared, not what is found.
+
     Equal texts are searched once and removed whole if they are long enough.
     NULL and empty texts have 0 bytes. Repeated rows count as copies. An empty
     table gives no rows.
@@ -245,20 +294,27 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     anchors = long_texts.select("text", "owner").mapInArrow(_anchors, "anchor long, owner long, start long")
     # Copies of a text give equal ids, so an anchor needs two different places to count as repeated.
     place = F.xxhash64("owner", "start")
-    twice = anchors.groupBy("anchor").agg(F.min(place).alias("_a"), F.max(place).alias("_b")).where("_a != _b").select("anchor")
-    marked = anchors.join(twice, "anchor").groupBy("owner").agg(F.collect_set("start").alias("starts"))
+    twice = anchors.groupBy("anchor").agg(F.min(place).alias("_a"), F.max(place).alias("_b"), (F.count("*") > crowd).alias("busy")).where("_a != _b")
+    marked = (
+        anchors.join(twice.select("anchor", "busy"), "anchor")
+        .groupBy("owner")
+        .agg(F.collect_set("start").alias("starts"), F.collect_set(F.when(F.col("busy"), F.col("start"))).alias("crowded"))
+    )
     copies = base.groupBy("owner").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"))
-    chosen = marked.join(copies, "owner").select(F.col("owner").alias("_owner"), "rep", "starts")
+    chosen = marked.join(copies, "owner").select(F.col("owner").alias("_owner"), "rep", "starts", "crowded")
     texts = (
         long_texts.join(chosen, (long_texts.doc_id.eqNullSafe(chosen.rep)) & (long_texts.owner == chosen["_owner"]))
-        .select("owner", "text", "starts")
+        .select("owner", "text", "starts", "crowded")
         .checkpoint()
     )
-    blocks = texts.mapInArrow(_blocks, "key long, digest long, owner long, start long, lead long, bytes binary")
+    blocks = texts.mapInArrow(_blocks, "key long not null, digest long not null, owner long, start long, lead long, bytes binary, crowded boolean")
     distinct = blocks.groupBy("key", "digest").agg(
-        (F.min(place) != F.max(place)).alias("many"), F.first("lead").alias("lead"), F.first("bytes").alias("bytes")
+        (F.min(place) != F.max(place)).alias("many"), F.first("lead").alias("lead"), F.first("bytes").alias("bytes"), F.first("crowded").alias("crowded")
+    )
+    sorted_edges = (
+        distinct.where("NOT crowded").repartition("key").sortWithinPartitions("key").mapInArrow(_sorted_groups, "key long, digest long, edges array<long>")
     )
-    edges = distinct.repartition("key").sortWithinPartitions("key").mapInArrow(_sorted_groups, "key long, digest long, edges array<long>").where(F.size("edges") > 0)
+    edges = sorted_edges.where(F.size("edges") > 0).union(_crowded_edges(distinct.where("crowded")))
     ranges = blocks.select("key", "digest", "owner", "start").join(edges, ["key", "digest"]).groupBy("owner").agg(F.collect_set(F.struct("start", "edges")).alias("ranges"))
     cut = (
         texts.select("owner", "text")
