@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.session import new_work_dir, read_table
+from fleetlens.session import ensure_checkpoint_dir, new_work_dir, read_table
 
 BITMAP_BITS = 32768
 
@@ -44,7 +44,7 @@ def check_destination(df: DataFrame, dst: str) -> None:
 
 
 def _clustered_write(df: DataFrame, keys: Sequence[str], path: str, files: int, bloom: Sequence[str] = (),
-                     rows_per_file: int | None = None, split_by: Sequence[str] = ()) -> DataFrame:
+                     split_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` in files that follow one another in ``keys``. A key goes to one
     file, unless ``split_by`` names columns by which a hot key can be divided."""
     check_destination(df, path)
@@ -52,12 +52,32 @@ def _clustered_write(df: DataFrame, keys: Sequence[str], path: str, files: int,
     w = df.repartitionByRange(files, *keys, *ties).sortWithinPartitions(*keys).write.mode("errorifexists")
     for c in bloom:
         w = w.option(f"parquet.bloom.filter.enabled#{c}", "true")
-    if rows_per_file:
-        w = w.option("maxRecordsPerFile", rows_per_file)
     w.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def _full_files_write(df: DataFrame, keys: Sequence[str], path: str, files: int, rows_per_file: int) -> DataFrame:
+    """Write ``df`` so that every file but the last holds exactly ``rows_per_file`` rows.
+
+    Rows are numbered from their place in a partition and the sizes of the
+    partitions before it. The partitions are kept in the checkpoint folder, so
+    a lost executor cannot change a number already given.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    dealt = df.repartitionByRange(files, *keys, F.xxhash64(*df.columns)).sortWithinPartitions(*keys) if keys else df
+    placed = dealt.withColumn("_at", F.monotonically_increasing_id()).checkpoint().withColumn("_part", F.shiftright("_at", 33))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    row = F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    # One small row per partition is broadcast.
+    numbered = placed.join(F.broadcast(offsets), "_part").withColumn("_row", row)
+    numbered = numbered.withColumn("_file", F.floor(F.col("_row") / rows_per_file))
+    whole = numbered.repartitionByRange(files, "_file").sortWithinPartitions("_row").select(*df.columns)
+    whole.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cluster_table(df: DataFrame, keys: Sequence[str], path: str, files: int = 64, bloom: Sequence[str] = ()) -> DataFrame:
     """Write a copy range-partitioned into ``files`` files and sorted on ``keys``.
 
@@ -96,12 +116,10 @@ def compact_table(
         total = df.count()
         if -(-total // rows_per_file) > files:
             raise ValueError(f"{total} rows do not fit in {files} files of {rows_per_file} rows")
+        return _full_files_write(df, keys or [], dst, files, rows_per_file)
     if keys:
-        return _clustered_write(df, keys, dst, files, rows_per_file=rows_per_file)
-    w = df.repartition(files).write.mode("errorifexists")
-    if rows_per_file:
-        w = w.option("maxRecordsPerFile", rows_per_file)
-    w.parquet(dst)
+        return _clustered_write(df, keys, dst, files)
+    df.repartition(files).write.mode("errorifexists").parquet(dst)
     return df.sparkSession.read.parquet(dst)
 
 

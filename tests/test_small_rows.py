@@ -296,3 +296,17 @@ def test_literal_heavy_pattern_is_reported(spark):
     ).withColumn("schema_name", F.lit(None).cast("string"))
     found = workload.literal_heavy_digests(log).collect()
     assert [tuple(r) for r in found] == [(1, None, "SELECT * FROM T WHERE A = ?", 12, 12)]
+
+
+@pytest.mark.parametrize("keys", [None, ["k"]])
+def test_compaction_keeps_both_limits(spark, scratch_dir, keys):
+    rows = spark.range(10_007).selectExpr("id", "IF(id % 3 = 0, 7, id % 50) AS k").repartition(13)
+    copy = layout.compact_table(rows, f"{scratch_dir}/copy", keys, files=8, rows_per_file=1251)
+    assert copy.exceptAll(rows).count() == rows.exceptAll(copy).count() == 0
+    per_file = copy.groupBy(F.input_file_name()).agg(F.count("*"), F.min("k"), F.max("k")).collect()
+    assert len(per_file) == 8 and max(n for _, n, _, _ in per_file) == 1251
+    if keys:
+        ranges = sorted((low, high) for _, _, low, high in per_file)
+        assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    with pytest.raises(ValueError):
+        layout.compact_table(rows, f"{scratch_dir}/other", keys, files=8, rows_per_file=1250)
