@@ -140,7 +140,7 @@ def main_text(html: str | None, dropped: frozenset[str] | set[str] = frozenset()
 
     find(root)
     texts = [block for part in mains for block in _blocks(part, dropped)]
-    return "\n".join(texts or _blocks(root, dropped))
+    return "\n\n".join(texts or _blocks(root, dropped))
 
 
 def _branches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -184,7 +184,7 @@ def site_frames(pages: DataFrame) -> DataFrame:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text, n_chars): the article of each page, one line per block.
+    """(page_id, url, text, n_chars): the article of each page, its blocks parted by an empty line.
 
     NULL and empty pages give an empty text; pages without a host form a site
     of their own. Repeated rows each give a row. An empty table gives no rows.
