@@ -121,15 +121,20 @@ def _blocks(element: Element, dropped: frozenset[str] | set[str], keep_frame: bo
     return blocks
 
 
-def _elements(element: Element) -> Iterator[Element]:
+def _elements(element: Element, outside: frozenset[str] = frozenset()) -> Iterator[Element]:
+    """All elements below one that are not frame, without those of the tags `outside` and what they hold."""
     for part in element.parts:
-        if isinstance(part, Element) and not part.frame:
+        if isinstance(part, Element) and not part.frame and part.tag not in outside:
             yield part
-            yield from _elements(part)
+            yield from _elements(part, outside)
 
 
 def main_text(html: str | None, dropped: frozenset[str] | set[str] = frozenset()) -> str:
-    """The article of a page: the text of its topmost article or main elements, or of the whole page if it has none."""
+    """The article of a page: the text of its topmost article or main elements, or of the whole page if it has none.
+
+    Paths in `dropped` are left out of a whole page only. What an article
+    holds belongs to it, however often the site repeats it.
+    """
     root = _Tree(html or "").root
     mains: list[Element] = []
 
@@ -139,18 +144,18 @@ def main_text(html: str | None, dropped: frozenset[str] | set[str] = frozenset()
                 mains.append(part) if part.tag in MAIN_TAGS else find(part)
 
     find(root)
-    texts = [block for part in mains for block in _blocks(part, dropped)]
+    texts = [block for part in mains for block in _blocks(part, frozenset())]
     return "\n\n".join(texts or _blocks(root, dropped))
 
 
 def _branches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each page and path: checksums of the text and of the layout below the path."""
+    """For each page and path outside articles: checksums of the text and of the layout below the path."""
     for batch in batches:
         rows = []
         for host, html in zip(batch["host"], batch["html"]):
             root = _Tree(html or "").root
             below: dict[str, tuple[list[str], list[str]]] = {"": (_blocks(root, frozenset()), [e.path for e in _elements(root)])}
-            for element in _elements(root):
+            for element in _elements(root, MAIN_TAGS):
                 if element.tag not in INLINE_TAGS:
                     texts, layout = below.setdefault(element.path, ([], []))
                     texts += _blocks(element, frozenset())
