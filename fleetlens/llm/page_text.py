@@ -7,7 +7,6 @@ part of the site's frame and not of the article.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -19,12 +18,14 @@ from pyspark.sql import functions as F
 
 #: Elements that never hold article text.
 FRAME_TAGS = frozenset("nav footer aside form script style noscript template iframe svg button select textarea head title dialog menu object canvas".split())
-#: Words in class, id or role that mark parts of a page's frame.
+#: Whole names in class, id or role that mark parts of a page's frame.
 FRAME_NAMES = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs footer sidebar ad ads advert advertisement banner promo sponsored cookie cookies consent notice popup modal "
     "comment comments disqus respond share social related recommended newsletter subscribe login search pagination complementary contentinfo".split()
 )
 MAIN_TAGS = frozenset(("article", "main"))
+#: Frame elements that stay so around an article, which is then a teaser or not shown; others are taken as its wrapper.
+NEVER_WRAPPERS = FRAME_TAGS - {"form"}
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that an opening tag of the same group ends, and the elements that stop it from doing so.
@@ -37,8 +38,6 @@ LEAST_IMPORTANCE, VARIED = 0.2, 0.5
 #: Up to so many sites with frame branches are sent to all tasks; beyond, pages are shuffled by host.
 BROADCAST_SITES = 20_000
 
-_NAMES = re.compile(r"[a-z]+")
-
 
 @dataclass
 class Element:
@@ -76,8 +75,12 @@ class _Tree(HTMLParser):
         given = {k: v or "" for k, v in attrs}
         names = f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}".lower()
         main = tag in MAIN_TAGS
-        frame = tag in FRAME_TAGS or "hidden" in given or (not main and not FRAME_NAMES.isdisjoint(_NAMES.findall(names)))
-        frame = frame or (tag == "header" and not any(e.tag in MAIN_TAGS for e in self.open))
+        frame = tag in FRAME_TAGS or "hidden" in given or (not main and not FRAME_NAMES.isdisjoint(names.split()))
+        within = any(e.tag in MAIN_TAGS for e in self.open)
+        frame = frame or (tag == "header" and not within)
+        if main and not frame and not within:
+            for wrapper in self.open:
+                wrapper.frame = wrapper.frame and wrapper.tag in NEVER_WRAPPERS
         element = Element(tag, f"{self.open[-1].path}/{tag}.{given.get('class', '').strip()}", frame)
         self.open[-1].parts.append(element)
         if tag not in VOID_TAGS:
