@@ -3,6 +3,8 @@
 The network sees the two words on either side of a hidden word and predicts
 it. The logarithms of those probabilities, summed over all words of a document
 with each hidden in turn, say how much it reads like the rest of the corpus.
+The network predicts the class of a word; the word's share within its class
+comes from counts over the whole corpus.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.words import runs, split_by_space, text_bytes, words_of
 
-#: Most frequent words with a code of their own; all others share the codes behind them by hash.
+#: Most frequent words with a code of their own; as neighbours, all others share the codes behind them by hash.
 VOCABULARY, SHARED = 4096, 512
 #: Words are predicted by class, then by frequency within the class.
 CLASSES = 64
@@ -36,35 +38,45 @@ _NEIGHBOURS = [k for k in range(-REACH, REACH + 1) if k]
 
 @dataclass
 class Vocabulary:
-    """Code and class of each word. Code 0 stands for the edge of a document."""
+    """Code and class of each word, and the share within the class for words with a code of their own.
+
+    Code 0 stands for the edge of a document. `rest` is the total count of all
+    words without a code of their own, which form the last class.
+    """
 
     slot_hash: np.ndarray
     slot_code: np.ndarray
     code_class: np.ndarray
     log_share: np.ndarray
+    rest: int
 
     @classmethod
-    def of(cls, hashes: np.ndarray, counts: np.ndarray, all_words: int, all_count: int) -> Vocabulary:
-        """From the most frequent words in descending order, and the number and total count of all distinct words.
+    def of(cls, hashes: np.ndarray, counts: np.ndarray, all_count: int) -> Vocabulary:
+        """From the most frequent words in descending order, and the total count of all words.
 
         Classes hold about equal counts: frequent words have one to
-        themselves. The last class has the words without a code of their own,
-        which are taken as equally likely.
+        themselves. Of words that meet in a slot, the most frequent gets the code.
         """
         slot_hash, slot_code = np.zeros(_SLOTS, dtype=np.uint64), np.zeros(_SLOTS, dtype=np.int32)
-        slots = (hashes & np.uint64(_SLOTS - 1)).astype(np.int64)[::-1]
-        slot_hash[slots], slot_code[slots] = hashes[::-1], np.arange(len(hashes), 0, -1)
+        first = np.sort(np.unique(hashes & np.uint64(_SLOTS - 1), return_index=True)[1])
+        hashes, counts = hashes[first], counts[first]
+        slots = (hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
+        slot_hash[slots], slot_code[slots] = hashes, np.arange(1, len(hashes) + 1)
         share = np.cumsum(counts) - counts / 2
         own = np.minimum((np.sqrt(share / max(counts.sum(), 1)) * (CLASSES - 1)).astype(np.int64), CLASSES - 2)
         totals = np.bincount(own, weights=counts, minlength=CLASSES)
-        rare = -np.log(max(all_words - len(hashes), 1))
         code_class = np.concatenate([[CLASSES - 1], own, np.full(SHARED, CLASSES - 1)])
-        return cls(slot_hash, slot_code, code_class, np.concatenate([[0.0], np.log(counts / totals[own]), np.full(SHARED, rare)]))
+        log_share = np.concatenate([[0.0], np.log(counts / totals[own]), np.zeros(SHARED)])
+        return cls(slot_hash, slot_code, code_class, log_share, all_count - int(counts.sum()))
+
+    @property
+    def first_shared(self) -> int:
+        return len(self.code_class) - SHARED
 
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         slots = (hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
         known = (self.slot_hash[slots] == hashes) & (self.slot_code[slots] > 0)
-        shared = len(self.code_class) - SHARED + (hashes >> np.uint64(40)).astype(np.int64) % SHARED
+        shared = self.first_shared + (hashes >> np.uint64(40)).astype(np.int64) % SHARED
         return np.where(known, self.slot_code[slots], shared)
 
 
@@ -117,15 +129,15 @@ class WindowNetwork:
         return self
 
 
-def _examples(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes around each word (words x neighbours), its own code, and the first word of each text."""
+def _examples(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Codes around each word (words x neighbours), its own code, its hash, and the first word of each text."""
     found = words_of(*text_bytes(texts), _SPACE)
     codes = vocabulary.codes(found.hashes)
     gaps = REACH * (np.repeat(np.arange(len(texts)), np.diff(found.first)) + 1)
     padded = np.zeros(len(codes) + REACH * (len(texts) + 1), dtype=np.int64)
     at = np.arange(len(codes)) + gaps
     padded[at] = codes
-    return np.column_stack([padded[at + k] for k in _NEIGHBOURS]), codes, found.first
+    return np.column_stack([padded[at + k] for k in _NEIGHBOURS]), codes, found.hashes, found.first
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -140,12 +152,11 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def build_vocabulary(docs: DataFrame) -> Vocabulary:
-    """Codes for the most frequent words of all documents; only those come to the driver."""
-    counts = count_words(docs).checkpoint()
-    words, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+def build_vocabulary(counts: DataFrame) -> Vocabulary:
+    """Codes for the most frequent of the counted words; only those come to the driver."""
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()
-    return Vocabulary.of(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.float64), words, total)
+    return Vocabulary.of(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.float64), total)
 
 
 def _trained(docs: DataFrame, vocabulary, start: bytes | None) -> DataFrame:
@@ -158,7 +169,7 @@ def _trained(docs: DataFrame, vocabulary, start: bytes | None) -> DataFrame:
         seen = 0
         for batch in batches:
             for run in runs(batch):
-                context, codes, _ = _examples(run.column("text"), vocabulary.value)
+                context, codes, _, _ = _examples(run.column("text"), vocabulary.value)
                 classes = vocabulary.value.code_class[codes]
                 order = np.random.default_rng(len(codes)).permutation(len(codes))
                 for a in range(0, len(order), BATCH):
@@ -199,11 +210,15 @@ def train_network(docs: DataFrame, vocabulary) -> bytes | None:
 def score_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, log_likelihood, mean_log_likelihood) under a network trained on the same corpus.
 
+    Words without a code of their own are joined to their counts, so that each
+    word of the corpus has its own probability and no task holds all words.
+
     NULL, empty and blank texts have no words, a sum of 0 and no mean.
     Repeated rows each get a row. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    vocabulary = spark.sparkContext.broadcast(build_vocabulary(docs))
+    counts = count_words(docs).checkpoint()
+    vocabulary = spark.sparkContext.broadcast(build_vocabulary(counts))
     trained = spark.sparkContext.broadcast(train_network(docs, vocabulary))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,18 +227,31 @@ def score_documents(docs: DataFrame) -> DataFrame:
             network.unpack(trained.value)
         for batch in batches:
             for run in runs(batch):
-                context, codes, first = _examples(run.column("text"), vocabulary.value)
+                context, codes, hashes, first = _examples(run.column("text"), vocabulary.value)
                 classes = vocabulary.value.code_class[codes]
                 logs = np.zeros(len(codes) + 1)
                 for a in range(0, len(codes), BATCH):
                     logs[a + 1 : a + 1 + BATCH] = network.log_probabilities(context[a : a + BATCH], classes[a : a + BATCH])
                 logs[1:] += vocabulary.value.log_share[codes]
                 total = np.cumsum(logs)
+                rare = codes >= vocabulary.value.first_shared
+                ends = np.concatenate([[0], np.cumsum(rare)])[first].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [run.column("doc_id"), pa.array(np.diff(first)), pa.array(total[first[1:]] - total[first[:-1]])], ["doc_id", "n_words", "log_likelihood"]
+                    [
+                        run.column("doc_id"),
+                        pa.array(np.diff(first)),
+                        pa.array(total[first[1:]] - total[first[:-1]]),
+                        pa.ListArray.from_arrays(ends, pa.array(hashes[rare].view(np.int64))),
+                    ],
+                    ["doc_id", "n_words", "log_likelihood", "rare"],
                 )
 
-    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, n_words long, log_likelihood double")
+    known = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, n_words long, log_likelihood double, rare array<long>")
+    known = known.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    shares = counts.select("word", F.log(F.col("n") / F.lit(float(max(vocabulary.value.rest, 1)))).alias("log_likelihood"))
+    rare = known.select("row", F.explode("rare").alias("word")).join(shares, "word")
+    parts = known.drop("rare").unionByName(rare.select("row", "log_likelihood"), allowMissingColumns=True)
+    scored = parts.groupBy("row").agg(*(F.max(c).alias(c) for c in ("doc_id", "n_words")), F.sum("log_likelihood").alias("log_likelihood")).drop("row")
     return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
 
 
