@@ -18,6 +18,9 @@ from fleetlens.llm.near_dedup import drop_near_duplicates
 from fleetlens.llm.sharding import shard_documents
 from fleetlens.llm.toxicity import drop_toxic
 
+#: Percent of their shingles that documents of the corpus share at least to count as near-duplicates.
+NEAR_PERCENT = 80
+
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that the lexicon learned from the stored labels scores as toxic."""
@@ -26,7 +29,7 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, NEAR_PERCENT)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ compared on their full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log, log1p
 
 import numpy as np
 import pandas as pd
@@ -20,15 +21,20 @@ from fleetlens.llm.components import connected_components
 from fleetlens.llm.words import mix, runs, split_by_space, text_bytes, words_of
 
 SHINGLE_WORDS = 5
-#: Percent of the union that two documents must share.
+#: Percent of the union that two documents must share, unless a caller asks for another.
 LEAST_PERCENT = 85
-#: 12 bands of minima and 12 of maxima, of 5 values each: at a similarity of 0.85, fewer than one pair in a million shares no band.
-BANDS, BAND_VALUES = 12, 5
+#: Values in a band, and how rarely two documents with just the least similarity may share no band.
+BAND_VALUES, MISSED = 5, 1e-6
 #: A comparison task holds two blocks of about so many shingles.
 BLOCK_SHINGLES = 1_000_000
 
 _SPACE = split_by_space()
-_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, BANDS * BAND_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def band_count(least_percent: int) -> int:
+    """Bands of minima, with as many of maxima, that find all but MISSED of the pairs: 12 for 85 percent, 18 for 80."""
+    agree = (least_percent / 100) ** BAND_VALUES
+    return max(1, ceil(log(MISSED) / log1p(-agree) / 2)) if agree < 1 else 1
 
 
 def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,40 +56,42 @@ def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return total, first
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """Size, checksums and `count` bands each of minima and maxima of every document's shingles."""
+    factors = np.random.default_rng(7).integers(1, 1 << 63, count * BAND_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     for batch in batches:
         for run in runs(batch):
             hashes, first = shingle_hashes(run.column("text"))
             full = np.flatnonzero(np.diff(first))
-            bands = np.zeros((run.num_rows, 2 * BANDS), dtype=np.uint64)
-            for b in range(BANDS if len(full) else 0):
+            bands = np.zeros((run.num_rows, 2 * count), dtype=np.uint64)
+            for b in range(count if len(full) else 0):
                 low = high = np.full(len(full), b, dtype=np.uint64)
-                for factor in _FACTORS[b * BAND_VALUES : (b + 1) * BAND_VALUES]:
+                for factor in factors[b * BAND_VALUES : (b + 1) * BAND_VALUES]:
                     values = hashes * factor
                     low = mix(low * np.uint64(31) + np.minimum.reduceat(values, first[full]))
                     high = mix(high * np.uint64(31) + np.maximum.reduceat(values, first[full]))
-                bands[full, b], bands[full, BANDS + b] = low, ~high
+                bands[full, b], bands[full, count + b] = low, ~high
             sizes, sums, mixed = (np.zeros(run.num_rows, dtype=np.uint64) for _ in range(3))
             for i in full:
                 own = np.unique(hashes[first[i] : first[i + 1]])
-                sizes[i], sums[i], mixed[i] = len(own), own.sum(), mix(own * _FACTORS[0]).sum()
+                sizes[i], sums[i], mixed[i] = len(own), own.sum(), mix(own * factors[0]).sum()
             yield pa.RecordBatch.from_arrays(
                 [
                     run.column("doc_id"),
                     pa.array(sizes.view(np.int64)),
                     pa.array(sums.view(np.int64)),
                     pa.array(mixed.view(np.int64)),
-                    pa.ListArray.from_arrays(np.arange(run.num_rows + 1, dtype=np.int32) * 2 * BANDS, pa.array(bands.ravel().view(np.int64))),
+                    pa.ListArray.from_arrays(np.arange(run.num_rows + 1, dtype=np.int32) * 2 * count, pa.array(bands.ravel().view(np.int64))),
                 ],
                 ["doc_id", "n_shingles", "sum_a", "sum_b", "bands"],
             )
 
 
-def _linked(group: pd.DataFrame) -> pd.DataFrame:
+def _linked(group: pd.DataFrame, least_percent: int) -> pd.DataFrame:
     """Compare the full sets of one task's documents; return each linked one with the smallest it is joined to.
 
     Sorted by set size, a document can only be linked with the next ones up
-    to 100/85 of its size. Its shingles are marked and counted in all of
+    to 100/least_percent of its size. Its shingles are marked and counted in all of
     those sets at once.
     """
     group = group.drop_duplicates("doc_id")
@@ -104,14 +112,14 @@ def _linked(group: pd.DataFrame) -> pd.DataFrame:
 
     both = len(np.unique(sides)) > 1
     for i in range(len(ids) - 1):
-        end = np.searchsorted(sizes * LEAST_PERCENT, sizes[i] * 100, side="right")
+        end = np.searchsorted(sizes * least_percent, sizes[i] * 100, side="right")
         if end <= i + 1:
             continue
         own = numbers[at[i] : at[i + 1]]
         marked[own] = True
         shared = np.add.reduceat(marked[numbers[at[i + 1] : at[end]]], at[i + 1 : end] - at[i + 1], dtype=np.int64)
         marked[own] = False
-        near = 100 * shared >= LEAST_PERCENT * (sizes[i] + sizes[i + 1 : end] - shared)
+        near = 100 * shared >= least_percent * (sizes[i] + sizes[i + 1 : end] - shared)
         if both:
             near &= sides[i + 1 : end] != sides[i]
         for j in np.flatnonzero(near) + i + 1:
@@ -122,11 +130,11 @@ def _linked(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": ids, "b": least})[ids != least]
 
 
-def group_near_duplicates(docs: DataFrame) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): documents joined by chains of links, with the smallest id of each group.
 
     Two documents are linked if their sets of 5-word shingles share at least
-    85 percent of their union. Documents with equal sets are represented by
+    `least_percent` of their union. Documents with equal sets are represented by
     one of them. Representatives that share a band, directly or through
     others, form a family. A family is compared in blocks of bounded size,
     each pair of blocks in a task of its own. No list of pairs is written:
@@ -137,7 +145,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     each give a row. An empty table gives no rows.
     """
     texts = docs.select("doc_id", "text")
-    signed = texts.mapInArrow(_signatures, "doc_id long, n_shingles long, sum_a long, sum_b long, bands array<long>").checkpoint()
+    count = band_count(least_percent)
+    signed = texts.mapInArrow(lambda batches: _signatures(batches, count), "doc_id long, n_shingles long, sum_a long, sum_b long, bands array<long>").checkpoint()
     same = ["n_shingles", "sum_a", "sum_b"]
     chosen = (
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.min_by("bands", "doc_id").alias("bands"))
@@ -152,7 +161,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     tiles = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         F.col("node").alias("doc_id"), "component", "block", F.least("block", "other").alias("tile_a"), F.greatest("block", "other").alias("tile_b")
     )
-    links = tiles.join(texts, "doc_id").groupBy("component", "tile_a", "tile_b").applyInPandas(_linked, "a long, b long")
+    links = tiles.join(texts, "doc_id").groupBy("component", "tile_a", "tile_b").applyInPandas(lambda group: _linked(group, least_percent), "a long, b long")
     grouped = connected_components(links)
     named = chosen.join(grouped, chosen.rep == grouped.node, "left").select(*same, F.coalesce("component", "rep").alias("component_id"))
     return (
@@ -163,9 +172,9 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """The documents without those that a smaller doc_id of their group stands for; same columns."""
-    return docs.join(group_near_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(group_near_duplicates(docs, least_percent).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def run_group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
