@@ -25,7 +25,8 @@ def plan_regressions(plan_steps: DataFrame, more_than: int = 5, slower: float =
     best other plan, with the indexes that only the best plan used.
 
     Plans with at most ``more_than`` timed runs are left out. Indexes are
-    looked up for the regressed statements alone.
+    looked up for the regressed statements alone. The slowdown is NULL if the
+    best plan took no measurable time.
     """
     timed = _steps(plan_steps.where((F.col("step_id") == 0) & F.col("elapsed_micro").isNotNull()), "starts", "elapsed_micro")
     plans = (
@@ -54,7 +55,7 @@ def plan_regressions(plan_steps: DataFrame, more_than: int = 5, slower: float =
             F.col("_best.runs").alias("best_runs"),
             F.col("_now.avg_ms").alias("current_avg_ms"),
             F.col("_best.avg_ms").alias("best_avg_ms"),
-            (F.col("_now.avg_ms") / F.col("_best.avg_ms")).alias("slowdown"),
+            F.try_divide("_now.avg_ms", "_best.avg_ms").alias("slowdown"),
         )
     )
     used = plan_steps.where(F.col("table_name").isNotNull() & F.col("index_name").isNotNull()).select(

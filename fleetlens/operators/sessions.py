@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from fleetlens.functions.exprs import latest_rows, round_ratio
+from fleetlens.functions.intervals import earlier, join_overlapping, seconds_between
 from fleetlens.functions.sqltext import latest, rr
 from fleetlens.session import ensure_checkpoint_dir, read_table
 
@@ -182,8 +183,8 @@ SELECT source_id, wait_class, event, samples,
 """
 
 
-def blocking_incidents(samples: DataFrame) -> DataFrame:
-    """Periods in which sessions of a source were blocked, with the main blocker.
+def incident_samples(samples: DataFrame) -> DataFrame:
+    """(source_id, sample_time, started_at, ended_at): the samples with blocked sessions, each with its incident.
 
     Each blocked row is a wait that ends at its sample. Waits that overlap or
     touch form one incident. All waits of one sample end together, so they are
@@ -198,12 +199,15 @@ def blocking_incidents(samples: DataFrame) -> DataFrame:
     until = F.max("sample_time").over(order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("_start") > F.col("_until"), F.lit(True))
     merged = spans.withColumn("_until", until).withColumn("_incident", F.count_if(opens).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    incident = ["source_id", "_incident"]
-    periods = merged.groupBy(*incident).agg(F.min("_start").alias("started_at"), F.max("sample_time").alias("ended_at"))
-    waits = (
-        blocked.select(*SAMPLE, "sid", "blocking_session").join(merged.select(*SAMPLE, "_incident"), SAMPLE)
-        .select(*incident, "sid", "blocking_session").distinct()
-    )
+    whole = Window.partitionBy("source_id", "_incident")
+    return merged.select(*SAMPLE, F.min("_start").over(whole).alias("started_at"), F.max("sample_time").over(whole).alias("ended_at"))
+
+
+def blocking_incidents(samples: DataFrame) -> DataFrame:
+    """Periods in which sessions of a source were blocked, with the main blocker."""
+    incident = ["source_id", "started_at", "ended_at"]
+    blocked = samples.where(F.col("blocking_session").isNotNull()).select(*SAMPLE_KEY, "blocking_session")
+    waits = blocked.join(incident_samples(samples), SAMPLE).select(*incident, "sid", "blocking_session").distinct()
     sessions = waits.groupBy(*incident).agg(F.count_distinct("sid").alias("blocked_sessions"))
     blockers = (
         waits.groupBy(*incident, "blocking_session").agg(F.count("sid").alias("_held"))
@@ -213,9 +217,8 @@ def blocking_incidents(samples: DataFrame) -> DataFrame:
             F.max_by("blocking_session", F.struct("_held", -F.col("blocking_session"))).alias("main_blocker"),
         )
     )
-    seconds = (F.col("ended_at") - F.col("started_at")).cast("interval second").cast("decimal(18,6)").cast("double")
-    return periods.join(sessions, incident).join(blockers, incident).select(
-        "source_id", "started_at", "ended_at", seconds.alias("duration_secs"), "blocked_sessions", "blockers", "main_blocker"
+    return sessions.join(blockers, incident).select(
+        *incident, seconds_between(F.col("started_at"), F.col("ended_at")).alias("duration_secs"), "blocked_sessions", "blockers", "main_blocker"
     )
 
 
@@ -233,6 +236,77 @@ FROM i JOIN m USING (source_id, n) GROUP BY source_id, n
 """
 
 
+def incidents_with_blocker(samples: DataFrame) -> DataFrame:
+    """Blocking incidents with the session of the main blocker, as last seen while others waited for it.
+
+    The session columns are NULL if the blocker is in none of these samples.
+    """
+    incidents = blocking_incidents(samples).drop("blockers")
+    key = ["source_id", "started_at"]
+    held = samples.where(F.col("blocking_session").isNotNull()).select(*SAMPLE, F.col("blocking_session").alias("main_blocker")).distinct()
+    held = held.join(incident_samples(samples).drop("ended_at"), SAMPLE).join(incidents.select(*key, "main_blocker"), [*key, "main_blocker"])
+    seen = samples.select(*SAMPLE, F.col("sid").alias("main_blocker"), F.struct("serial_no", "username", "program", "sql_id").alias("_session"))
+    last = held.join(seen, [*SAMPLE, "main_blocker"]).groupBy(*key).agg(F.max_by("_session", "sample_time").alias("_session"))
+    return incidents.join(last, key, "left").select(
+        *incidents.columns, *[F.col(f"_session.{c}").alias(f"blocker_{c}") for c in ("serial_no", "username", "program", "sql_id")]
+    )
+
+
+INCIDENTS_WITH_BLOCKER_SQL = f"""
+WITH i AS ({BLOCKING_INCIDENTS_SQL}),
+s AS (SELECT DISTINCT * FROM session_samples)
+SELECT i.source_id, started_at, ended_at, duration_secs, blocked_sessions, main_blocker, b.serial_no AS blocker_serial_no,
+       b.username AS blocker_username, b.program AS blocker_program, b.sql_id AS blocker_sql_id
+FROM i LEFT JOIN (
+    SELECT i.source_id, i.started_at, b.* EXCLUDE (source_id)
+    FROM i JOIN s w ON w.source_id = i.source_id AND w.blocking_session = i.main_blocker AND w.sample_time BETWEEN i.started_at AND i.ended_at
+    JOIN s b ON b.source_id = w.source_id AND b.sample_time = w.sample_time AND b.sid = w.blocking_session
+    QUALIFY row_number() OVER (PARTITION BY i.source_id, i.started_at ORDER BY b.sample_time DESC) = 1
+) b USING (source_id, started_at)
+"""
+
+
+def statements_during_incidents(samples: DataFrame, log: DataFrame) -> DataFrame:
+    """Statements that ran while a blocking incident lasted, marked if their text was seen waiting or blocking in it."""
+    incident = ["source_id", "started_at"]
+    of_sample = incident_samples(samples)
+    ran = log.select("source_id", "statement_id", "sql_id", "event_time", "timer_wait").distinct().select(
+        "source_id", "statement_id", "sql_id", "event_time", earlier(F.col("event_time"), F.expr("timer_wait div 1000000")).alias("_began")
+    )
+    during = join_overlapping(of_sample.select(*incident, "ended_at").distinct(), ran, ["source_id"], ("started_at", "ended_at"), ("_began", "event_time"))
+
+    waits = samples.where(F.col("blocking_session").isNotNull()).select(*SAMPLE, "sql_id", "blocking_session")
+    blockers = waits.select(*SAMPLE, F.col("blocking_session").alias("sid")).distinct().join(samples.select(*SAMPLE_KEY, "sql_id"), SAMPLE_KEY)
+    seen = waits.select(*SAMPLE, "sql_id", F.lit(True).alias("_waits")).union(blockers.select(*SAMPLE, "sql_id", F.lit(False)))
+    marks = seen.join(of_sample, SAMPLE).groupBy(*incident, "sql_id").agg(F.bool_or("_waits").alias("_waited"), F.bool_or(~F.col("_waits")).alias("_blocked"))
+    shared = seconds_between(F.greatest("started_at", "_began"), F.least("ended_at", "event_time"))
+    return during.join(marks, [*incident, "sql_id"], "left").select(
+        *incident, "statement_id", "sql_id", "event_time", shared.alias("overlap_secs"),
+        F.coalesce("_waited", F.lit(False)).alias("was_waiting"), F.coalesce("_blocked", F.lit(False)).alias("was_blocking"),
+    )
+
+
+STATEMENTS_DURING_INCIDENTS_SQL = f"""
+WITH i AS ({BLOCKING_INCIDENTS_SQL}),
+s AS (SELECT DISTINCT * FROM session_samples),
+l AS (SELECT DISTINCT source_id, statement_id, sql_id, event_time,
+             event_time - to_microseconds(greatest(coalesce(timer_wait, 0), 0) // 1000000) AS began FROM statement_log),
+w AS (SELECT i.source_id, i.started_at, s.sample_time, s.sql_id, s.blocking_session FROM i JOIN s
+      ON s.source_id = i.source_id AND s.sample_time BETWEEN i.started_at AND i.ended_at AND s.blocking_session IS NOT NULL),
+b AS (SELECT w.source_id, w.started_at, s.sql_id FROM w JOIN s
+      ON s.source_id = w.source_id AND s.sample_time = w.sample_time AND s.sid = w.blocking_session)
+SELECT i.source_id, i.started_at, l.statement_id, l.sql_id, l.event_time,
+       date_diff('microsecond', greatest(i.started_at, l.began), least(i.ended_at, l.event_time)) / 1e6 AS overlap_secs,
+       (i.source_id, i.started_at, l.sql_id) IN (SELECT (source_id, started_at, sql_id) FROM w WHERE sql_id IS NOT NULL) AS was_waiting,
+       (i.source_id, i.started_at, l.sql_id) IN (SELECT (source_id, started_at, sql_id) FROM b WHERE sql_id IS NOT NULL) AS was_blocking
+FROM i JOIN l ON l.source_id = i.source_id AND l.began <= i.ended_at AND l.event_time >= i.started_at
+"""
+
+
+def run_statements_during_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statements_during_incidents(read_table(spark, data_dir, "session_samples"), read_table(spark, data_dir, "statement_log"))
+
+
 def run_active_session_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_session_waits(read_table(spark, data_dir, "session_samples"))
 
