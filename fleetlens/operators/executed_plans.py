@@ -6,6 +6,7 @@ copies, which a distinct over the step's key and the needed columns removes.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -186,6 +187,62 @@ GROUP BY ALL HAVING count(*) FILTER (WHERE err > 10) > 0
 """
 
 
+def _plan_parts(steps: list) -> list[dict]:
+    """Describe every step of a plan with all steps below it, from the lowest steps up.
+
+    A step is described once all steps right below it are, so steps that stand
+    below themselves never are.
+    """
+    by_id = {s["step_id"]: s for s in steps}
+    below: dict[int, list[int]] = {}
+    for s in sorted(steps, key=lambda s: s["step_id"]):
+        below.setdefault(s["parent_id"], []).append(s["step_id"])
+    waiting = {i: len(below.get(i, [])) for i in by_id}
+    ready = [i for i, n in waiting.items() if not n]
+    parts: dict[int, dict] = {}
+    while ready:
+        i = ready.pop()
+        own = [parts[j] for j in below.get(i, [])]
+        text = by_id[i]["text"] + (f"({';'.join(p['part_text'] for p in own)})" if own else "")
+        parts[i] = {"part_text": text, "steps": 1 + sum(p["steps"] for p in own), "elapsed_micro": by_id[i]["elapsed_micro"]}
+        above = by_id[i]["parent_id"]
+        if above in waiting:
+            waiting[above] -= 1
+            if not waiting[above]:
+                ready.append(above)
+    return list(parts.values())
+
+
+def shared_plan_parts(plan_steps: DataFrame, least_statements: int = 2) -> DataFrame:
+    """Parts of execution plans that at least ``least_statements`` statements of a source have in common.
+
+    A part is a step with all steps below it, written out as text. Steps are
+    gathered by plan, which has few; parts are totalled per statement in each
+    task before they are shuffled.
+    """
+    text = F.concat_ws("|", *[F.coalesce(c, F.lit("")) for c in ("operation", "table_name", "index_name")], F.coalesce(F.array_join("filter_columns", ","), F.lit("")))
+    steps = _steps(plan_steps, "parent_id", "operation", "table_name", "index_name", "filter_columns", "elapsed_micro")
+    plans = steps.groupBy(*STATEMENT, "plan_hash", "captured_at").agg(
+        F.collect_list(F.struct("step_id", "parent_id", text.alias("text"), F.col("elapsed_micro"))).alias("steps")
+    )
+
+    @F.pandas_udf("array<struct<part_text:string,steps:bigint,elapsed_micro:bigint>>")
+    def parts_of(listed: pd.Series) -> pd.Series:
+        return listed.map(_plan_parts)
+
+    return (
+        plans.select(*STATEMENT, F.inline(parts_of("steps")))
+        .groupBy(*STATEMENT, "part_text").agg(F.max("steps").alias("steps"), F.sum("elapsed_micro").alias("_micro"))
+        .groupBy("source_id", "part_text")
+        .agg(F.max("steps").alias("steps"), F.count(F.lit(1)).alias("statements"), (F.sum("_micro") / 1000).alias("elapsed_ms"))
+        .where(F.col("statements") >= least_statements)
+    )
+
+
+def run_shared_plan_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shared_plan_parts(read_table(spark, data_dir, "plan_steps"))
+
+
 def run_plan_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_regressions(read_table(spark, data_dir, "plan_steps"))
 

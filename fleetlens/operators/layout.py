@@ -143,14 +143,19 @@ def layout_report(spark: SparkSession, path: str, key: str = "source_id") -> Dat
     ).orderBy("file_name", "min_key")
 
 
+def id_bitmap_keys(id_col: str) -> tuple[Column, Column]:
+    """The range of 32768 ids that an id lies in, and its bit within that range."""
+    bit = f"pmod(`{id_col}`, {BITMAP_BITS})"
+    return F.expr(f"(`{id_col}` - {bit}) div {BITMAP_BITS}"), F.expr(bit).cast("long")
+
+
 def bitmap_summary(df: DataFrame, column: str = "status", id_col: str = "order_id") -> DataFrame:
     """Id bitmaps per value of a low-cardinality column and bucket of 32768 ids.
 
     ``bitmap_construct_agg`` builds each 4096-byte bitmap with partial
     aggregation, so a common value is OR-ed map-side before the shuffle.
     """
-    bucket = F.floor(F.col(id_col) / BITMAP_BITS).cast("long")
-    pos = (F.col(id_col) - bucket * BITMAP_BITS).cast("long")
+    bucket, pos = id_bitmap_keys(id_col)
     g = (
         df.where(F.col(id_col).isNotNull())
         .select(F.col(column).alias(column), bucket.alias("bucket"), pos.alias("_pos"))

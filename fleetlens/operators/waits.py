@@ -185,6 +185,61 @@ FROM g
 """
 
 
+def wait_level_shifts(wait_events: DataFrame, least_intervals: int = 3, factor: float = 2.0) -> DataFrame:
+    """Where the time waited per second changed its level, for every wait event with enough intervals.
+
+    Each series is cut in two where the levels differ least from the mean of
+    their part; both parts have at least ``least_intervals`` intervals. That cut
+    has the greatest difference between the parts, which running sums give in
+    one pass. ``shifted`` tells whether one mean is above ``factor`` times the other.
+    """
+    series = ["source_id", "event_name"]
+    whole = Window.partitionBy(*series)
+    in_order = whole.orderBy("snap_id")
+    deltas = wait_event_deltas(wait_events).where((F.col("interval_secs") > 0) & (F.col("wait_class") != "Idle"))
+    levels = deltas.select(*series, "snap_id", (F.col("delta_time_micro") / F.col("interval_secs")).alias("level")).select(
+        "*", F.row_number().over(in_order).alias("k"), F.count("level").over(whole).alias("n"), F.avg("level").over(whole).alias("mean"),
+        F.sum(F.col("level") * F.col("level")).over(whole).alias("squares"),
+    )
+    apart = F.sum(F.col("level") - F.col("mean")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    allowed = (F.col("k") >= least_intervals) & (F.col("k") <= F.col("n") - least_intervals)
+    gains = levels.where(F.col("n") >= 2 * least_intervals).withColumn("_apart", apart).withColumn(
+        "gain", F.when(allowed, F.col("_apart") * F.col("_apart") * F.col("n") / (F.col("k") * (F.col("n") - F.col("k"))))
+    )
+    # Equal cuts may differ by rounding; the first of them counts.
+    best = F.max("gain").over(whole) - F.col("squares") * 1e-12
+    cut = gains.withColumn("_best", best).withColumn("cut", F.min(F.when(F.col("gain") >= F.col("_best"), F.col("k"))).over(whole))
+    later = F.col("k") > F.col("cut")
+    means = cut.groupBy(*series).agg(
+        F.min(F.when(later, F.col("snap_id"))).alias("shift_snap_id"),
+        F.avg(F.when(~later, F.col("level"))).alias("level_before"),
+        F.avg(F.when(later, F.col("level"))).alias("level_after"),
+    )
+    before, after = F.col("level_before"), F.col("level_after")
+    return means.withColumn("shifted", (before > after * factor) | (after > before * factor))
+
+
+WAIT_LEVEL_SHIFTS_SQL = f"""
+WITH d AS ({WAIT_EVENT_DELTAS_SQL}),
+l AS (SELECT source_id, event_name, snap_id, delta_time_micro / interval_secs AS x,
+             row_number() OVER (PARTITION BY source_id, event_name ORDER BY snap_id) AS k,
+             count(*) OVER (PARTITION BY source_id, event_name) AS n
+      FROM d WHERE interval_secs > 0 AND wait_class <> 'Idle'),
+c AS (SELECT c.source_id, c.event_name, c.snap_id, c.k,
+             avg(l.x) FILTER (l.k < c.k) AS b, avg(l.x) FILTER (l.k >= c.k) AS a,
+             var_pop(l.x) FILTER (l.k < c.k) * (c.k - 1) + var_pop(l.x) FILTER (l.k >= c.k) * (c.n - c.k + 1) AS cost, sum(l.x * l.x) AS e
+      FROM l c JOIN l ON l.source_id = c.source_id AND l.event_name = c.event_name
+      WHERE c.k > 3 AND c.k <= c.n - 2 GROUP BY c.source_id, c.event_name, c.snap_id, c.k, c.n),
+m AS (SELECT *, min(cost) OVER (PARTITION BY source_id, event_name) AS least FROM c)
+SELECT source_id, event_name, snap_id AS shift_snap_id, b AS level_before, a AS level_after, a > 2 * b OR b > 2 * a AS shifted
+FROM m WHERE cost <= least + e * 1e-12 QUALIFY row_number() OVER (PARTITION BY source_id, event_name ORDER BY k) = 1
+"""
+
+
+def run_wait_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wait_level_shifts(read_table(spark, data_dir, "wait_events"))
+
+
 def file_io_latency(storage_files: DataFrame) -> DataFrame:
     """Per data file at the latest capture: counters and centiseconds per read and write."""
     f = latest_rows(storage_files, "captured_at")

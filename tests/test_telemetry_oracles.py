@@ -16,6 +16,7 @@ CASES = [
     (w.run_latest_snapshot_waits, w.LATEST_SNAPSHOT_WAITS_SQL),
     (w.run_wait_event_deltas, w.WAIT_EVENT_DELTAS_SQL),
     (w.run_wait_class_intervals, w.WAIT_CLASS_INTERVALS_SQL),
+    (w.run_wait_level_shifts, w.WAIT_LEVEL_SHIFTS_SQL),
     (w.run_file_io_latency, w.FILE_IO_LATENCY_SQL),
     (s.run_active_session_waits, s.ACTIVE_SESSION_WAITS_SQL),
     (s.run_blocking_sessions, s.BLOCKING_SESSIONS_SQL),
@@ -36,6 +37,7 @@ CASES = [
     (i.run_unused_index_storage_waste, i.UNUSED_INDEX_STORAGE_WASTE_SQL),
     (i.run_index_write_overhead, i.INDEX_WRITE_OVERHEAD_SQL),
     (i.run_redundant_indexes, i.REDUNDANT_INDEXES_SQL),
+    (s.run_statements_during_incidents, s.STATEMENTS_DURING_INCIDENTS_SQL),
     (s.run_blocking_incidents, s.BLOCKING_INCIDENTS_SQL),
     (e.run_plan_regressions, e.PLAN_REGRESSIONS_SQL),
     (e.run_unindexed_filters, e.UNINDEXED_FILTERS_SQL),
