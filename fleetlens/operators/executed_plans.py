@@ -243,6 +243,44 @@ def run_shared_plan_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_plan_parts(read_table(spark, data_dir, "plan_steps"))
 
 
+def table_time_shares(plan_steps: DataFrame) -> DataFrame:
+    """Statement time by table and operation, and its share of the source's time.
+
+    A step's time includes that of the steps right below it, so each step is
+    also counted against the one above. Both entries meet in one aggregate. Steps
+    without a measured time are left out; joins and sorts have no table.
+    """
+    steps = _steps(plan_steps, "parent_id", "table_name", "operation", "elapsed_micro")
+    own = F.struct(F.col("step_id").alias("_step"), F.struct("table_name", "operation", F.col("elapsed_micro").alias("micro")).alias("_own"), F.lit(0).cast("long").alias("_below"))
+    above = F.struct(F.col("parent_id").alias("_step"), F.lit(None).alias("_own"), F.coalesce("elapsed_micro", F.lit(0)).alias("_below"))
+    plan = [*STATEMENT, "plan_hash", "captured_at"]
+    timed = steps.select(*plan, F.inline(F.array(own, above))).groupBy(*plan, "_step").agg(F.max("_own").alias("_own"), F.sum("_below").alias("_below"))
+    place = ["source_id", "table_name", "operation"]
+    shares = (
+        timed.where(F.col("_own.micro").isNotNull())
+        .select(*STATEMENT, "_own.table_name", "_own.operation", (F.col("_own.micro") - F.col("_below")).alias("_micro"))
+        .groupBy(*place, "sql_id").agg(F.sum("_micro").alias("_micro"))
+        .groupBy(*place).agg(F.count(F.lit(1)).alias("statements"), F.sum("_micro").alias("_micro"))
+    )
+    total = F.sum("_micro").over(Window.partitionBy("source_id"))
+    return shares.select(*place, "statements", (F.col("_micro") / 1000).alias("own_ms"), F.try_divide(F.col("_micro") * 100.0, total).alias("pct_of_source"))
+
+
+TABLE_TIME_SHARES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM plan_steps),
+b AS (SELECT source_id, captured_at, sql_id, plan_hash, parent_id AS step_id, sum(coalesce(elapsed_micro, 0)) AS below FROM s GROUP BY ALL),
+o AS (SELECT source_id, table_name, operation, sql_id, elapsed_micro - coalesce(below, 0) AS own
+      FROM s LEFT JOIN b USING (source_id, captured_at, sql_id, plan_hash, step_id) WHERE elapsed_micro IS NOT NULL)
+SELECT source_id, table_name, operation, count(DISTINCT sql_id) AS statements, CAST(sum(own) AS DOUBLE) / 1000 AS own_ms,
+       CAST(sum(own) AS DOUBLE) * 100 / nullif(sum(sum(own)) OVER (PARTITION BY source_id), 0) AS pct_of_source
+FROM o GROUP BY source_id, table_name, operation
+"""
+
+
+def run_table_time_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_time_shares(read_table(spark, data_dir, "plan_steps"))
+
+
 def run_plan_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_regressions(read_table(spark, data_dir, "plan_steps"))
 

@@ -643,3 +643,53 @@ def run_redundant_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_index_write_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_write_overhead(_stats(spark, data_dir))
+
+
+def index_drop_list(catalog: DataFrame, index_usage: DataFrame, index_stats: DataFrame) -> DataFrame:
+    """Indexes that can go without losing an access path in use, with the writes and bytes that each would save.
+
+    An index goes as UNUSED if none of its captures saw new reads, and as
+    REDUNDANT if its key begins the key of another index that can take its
+    place: one that is usable, and in use or needed for a constraint.
+    """
+    key = ["source_id", "table_name", "index_name"]
+    needed = F.coalesce("is_unique", F.lit(False)) | F.coalesce("is_primary", F.lit(False))
+    indexes = catalog.where(F.col("index_name").isNotNull()).groupBy(*key).agg(
+        F.bool_or(needed).alias("_needed"), F.bool_or(F.coalesce(F.col("status") == "UNUSABLE", F.lit(False))).alias("_unusable")
+    )
+    usage = index_usage_trend(index_usage).groupBy(*key).agg(
+        F.sum("writes_gained").alias("writes_saved"), (~F.coalesce(F.bool_or(F.col("reads_gained") > 0), F.lit(False))).alias("_idle")
+    )
+    known = indexes.join(usage, key, "left").withColumn("_idle", F.coalesce("_idle", F.lit(False)))
+    able = known.where(~F.col("_unusable") & (F.col("_needed") | ~F.col("_idle"))).select("source_id", "table_name", F.col("index_name").alias("covered_by"))
+    covered = redundant_indexes(catalog).join(able, ["source_id", "table_name", "covered_by"], "left_semi").groupBy(*key).agg(F.min("covered_by").alias("_by"))
+    sizes = latest_rows(index_stats, "captured_at").where(F.col("index_name").isNotNull()).groupBy(*key).agg(F.max("size_bytes").alias("size_bytes"))
+    reason = F.when(F.col("_idle"), "UNUSED").when(F.col("_by").isNotNull(), "REDUNDANT")
+    return (
+        known.where(~F.col("_needed")).join(covered, key, "left").withColumn("reason", reason).where(F.col("reason").isNotNull())
+        .join(sizes, key, "left")
+        .select(*key, "reason", F.when(~F.col("_idle"), F.col("_by")).alias("covered_by"), "writes_saved", "size_bytes")
+    )
+
+
+INDEX_DROP_LIST_SQL = f"""
+WITH i AS (SELECT source_id, table_name, index_name, bool_or(coalesce(is_unique, false) OR coalesce(is_primary, false)) AS needed,
+                  bool_or(coalesce(status, '') = 'UNUSABLE') AS unusable
+           FROM index_catalog WHERE index_name IS NOT NULL GROUP BY ALL),
+u AS (SELECT source_id, table_name, index_name, CAST(sum(writes_gained) AS BIGINT) AS writes_saved, count_if(reads_gained > 0) = 0 AS idle
+      FROM ({INDEX_USAGE_TREND_SQL}) GROUP BY ALL),
+k AS (SELECT i.*, writes_saved, coalesce(idle, false) AS idle FROM i LEFT JOIN u USING (source_id, table_name, index_name)),
+c AS (SELECT r.source_id, r.table_name, r.index_name, min(r.covered_by) AS c FROM ({REDUNDANT_INDEXES_SQL}) r
+      JOIN k ON k.source_id = r.source_id AND k.table_name = r.table_name AND k.index_name = r.covered_by
+      WHERE NOT k.unusable AND (k.needed OR NOT k.idle) GROUP BY ALL),
+s AS (SELECT DISTINCT source_id, table_name, index_name, size_bytes FROM index_stats
+      QUALIFY rank() OVER (PARTITION BY source_id ORDER BY captured_at DESC) = 1)
+SELECT source_id, table_name, index_name, CASE WHEN idle THEN 'UNUSED' ELSE 'REDUNDANT' END AS reason,
+       CASE WHEN NOT idle THEN c.c END AS covered_by, writes_saved, size_bytes
+FROM k LEFT JOIN c USING (source_id, table_name, index_name) LEFT JOIN s USING (source_id, table_name, index_name)
+WHERE NOT needed AND (idle OR c.c IS NOT NULL)
+"""
+
+
+def run_index_drop_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return index_drop_list(_cat(spark, data_dir), read_table(spark, data_dir, "index_usage"), _stats(spark, data_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from fleetlens.functions.exprs import latest_rows, round_ratio
 from fleetlens.functions.intervals import earlier, join_overlapping, seconds_between
 from fleetlens.functions.sqltext import latest, rr
+from fleetlens.operators.workload import with_texts
 from fleetlens.session import ensure_checkpoint_dir, read_table
 
 SAMPLE = ["source_id", "sample_time"]
@@ -52,8 +53,7 @@ WHERE status = 'ACTIVE' AND username IS NOT NULL AND wait_class <> 'Idle'
 def blocking_sessions(samples: DataFrame, log: DataFrame) -> DataFrame:
     """Each waiting session beside its blocker (one hop) and the blocker's statement.
 
-    Repeats of a text in the log are dropped before the shuffle, so a popular
-    statement costs one row per task.
+    Only the texts of blocking statements are shuffled, each once per task.
     """
     s = distinct_samples(samples, "blocking_session", "username", "event", "seconds_in_wait", "status", "sql_id")
     waiters = s.where(F.col("blocking_session").isNotNull()).select(
@@ -73,8 +73,7 @@ def blocking_sessions(samples: DataFrame, log: DataFrame) -> DataFrame:
     )
     pairs = waiters.join(blockers, [*SAMPLE, "blocking_sid"], "inner")
     # The text comes from the source's own log, so a statement that it lacks has none.
-    texts = log.select("source_id", F.col("sql_id").alias("_blocker_sql_id"), F.col("sql_text").alias("blocking_sql")).distinct()
-    return pairs.join(texts, ["source_id", "_blocker_sql_id"], "left").select(
+    return with_texts(pairs.withColumnRenamed("_blocker_sql_id", "sql_id"), log, ["source_id", "sql_id"], F.col("sql_text"), "blocking_sql").select(
         "source_id", "sample_time", "blocking_sid", "blocking_user", "blocking_status",
         "waiting_sid", "waiting_user", "wait_event", "wait_seconds", "blocking_sql",
     )

@@ -25,7 +25,7 @@ from fleetlens.functions.exprs import (
     top_k,
 )
 from fleetlens.functions.sqltext import digest, rr
-from fleetlens.session import read_table
+from fleetlens.session import ensure_checkpoint_dir, read_table
 
 PS_PER_SEC = 10**12
 PS_PER_MS = 10**9
@@ -47,6 +47,24 @@ def dsum(c: str | Column) -> Column:
     return F.sum(as_col(c).cast("decimal(20,0)"))
 
 
+#: Keys of chosen statements that are sent to all tasks, about 20 bytes each; more are joined by a shuffle.
+BROADCAST_KEYS = 200_000
+
+
+def with_texts(chosen: DataFrame, log: DataFrame, key: list[str], text: Column, name: str) -> DataFrame:
+    """The chosen statements with their text from the log as column `name`, or NULL if the log lacks it.
+
+    The log is first reduced to the chosen statements in its own tasks, so only
+    their texts are shuffled. The choice is made once and kept in the shared folder.
+    """
+    ensure_checkpoint_dir(log.sparkSession)
+    chosen = chosen.checkpoint()
+    wanted = chosen.select(*key).distinct()
+    if chosen.count() <= BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    return chosen.join(log.join(wanted, key, "left_semi").select(*key, text.alias(name)).distinct(), key, "left").select(*chosen.columns, name)
+
+
 # ---------------------------------------------------------------- top statements
 
 
@@ -71,8 +89,7 @@ def top_sql_by_elapsed(log: DataFrame, more_than: int = 5, k: int = 10) -> DataF
         round_ratio("_gets", "executions", 0).alias("bufgets_per_exec"),
     )
     best = top_k(g, ["source_id"], [F.desc_nulls_last("avg_elapsed_secs"), F.asc("sql_id")], k)
-    prefixes = log.select("sql_id", F.substring("sql_text", 1, 100).alias("sql_text_prefix")).distinct()
-    return best.join(prefixes, "sql_id", "left").select(*best.columns, "sql_text_prefix")
+    return with_texts(best, log, ["sql_id"], F.substring("sql_text", 1, 100), "sql_text_prefix")
 
 
 TOP_SQL_BY_ELAPSED_SQL = f"""
@@ -113,7 +130,7 @@ def top_sql_by_disk_reads(log: DataFrame, reads: int = 1000, execs: int = 10, k:
         .withColumn("gets_per_exec", round_ratio("_gets", "executions", 2))
     )
     best = top_k(g, ["source_id"], [F.desc_nulls_last("reads_per_exec"), F.asc("sql_id")], k)
-    return best.join(statement_texts(log), "sql_id", "left").select(
+    return with_texts(best, log, ["sql_id"], F.col("sql_text"), "sql_text").select(
         "source_id",
         "sql_id",
         "sql_text",

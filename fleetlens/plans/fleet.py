@@ -69,8 +69,12 @@ def fleet_health_report(
 
 
 def write_dated_report(report: DataFrame, root: str, as_of: dt.date) -> DataFrame:
-    """Write the report under ``root/report_date=<as_of>`` and read that day back."""
-    path = f"{root.rstrip('/')}/report_date={as_of.isoformat()}"
+    """Write the report under ``root/report_date=<as_of>`` and read it back.
+
+    Each run has its own folder, named by its start, so a second run on the same
+    day stands beside the first; readers of the history take a day's last run.
+    """
+    path = f"{root.rstrip('/')}/report_date={as_of.isoformat()}/run={dt.datetime.now(dt.timezone.utc):%H%M%S.%f}"
     report.write.mode("errorifexists").parquet(path)
     return report.sparkSession.read.parquet(path)
 

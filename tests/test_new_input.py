@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from fleetlens.operators.workload import slow_statements
+from fleetlens.plans.commitlog import CommitLog
+from fleetlens.plans.fleet import write_dated_report
 from fleetlens.plans.incremental import index_health_history, merge_table_stats_latest, upsert_digest_summary
 from fleetlens.plans.ingest import ingest_statement_log, ingest_telemetry_exports
 from fleetlens.plans.reviews import write_daily_review
 from fleetlens.session import read_table
+from fleetlens.sources.tables import SCHEMAS, load_snapshot
 from fleetlens.streaming.sessions import stream_blocking_alerts
 from fleetlens.streaming.statements import stream_slow_statements
 
@@ -92,3 +96,28 @@ def test_daily_review_run_again_with_late_rows(spark, sf0001, scratch_dir):
     again = write_daily_review(log, f"{scratch_dir}/a")
     assert rows(again) == rows(write_daily_review(log, f"{scratch_dir}/b"))
     assert again.count() == again.select("log_date", "source_id", "schema_key", "digest_text").distinct().count()
+
+
+def test_unreadable_json_line_is_a_row_without_values(spark, scratch_dir):
+    # Two rows made up for this test, around a line cut off in the middle.
+    os.makedirs(f"{scratch_dir}/export")
+    with open(f"{scratch_dir}/export/part.json", "w") as out:
+        out.write('{"SNAP_ID": 1, "source_id": 2}\n{"SNAP_ID": 3, "sour\n\n{"snapId": 4, "source_id": "x"}\n')
+    found = load_snapshot(spark, f"{scratch_dir}/export", SCHEMAS["wait_events"], "json")
+    assert sorted(((r.snap_id or 0, r.source_id) for r in found.collect())) == [(0, None), (1, 2), (4, None)]
+
+
+def test_second_report_on_the_same_day(spark, scratch_dir):
+    day = dt.date(2026, 12, 31)
+    for n in (3, 5):
+        assert write_dated_report(spark.range(n), f"{scratch_dir}/reports", day).count() == n
+
+
+def test_table_read_in_one_scan_after_many_runs(spark, sf0001, scratch_dir):
+    stats = read_table(spark, sf0001, "table_stats")
+    log = CommitLog(spark, f"{scratch_dir}/table")
+    for source in range(4):
+        log.commit(stats.where(F.col("source_id") % 4 == source), f"b{source}", partition_by=["platform"])
+    stored = log.read_log()
+    assert rows(stored.select(*stats.columns)) == rows(stats)
+    assert stored._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1

@@ -40,6 +40,8 @@ CASES = [
     (s.run_statements_during_incidents, s.STATEMENTS_DURING_INCIDENTS_SQL),
     (s.run_blocking_incidents, s.BLOCKING_INCIDENTS_SQL),
     (e.run_plan_regressions, e.PLAN_REGRESSIONS_SQL),
+    (e.run_table_time_shares, e.TABLE_TIME_SHARES_SQL),
+    (i.run_index_drop_list, i.INDEX_DROP_LIST_SQL),
     (e.run_unindexed_filters, e.UNINDEXED_FILTERS_SQL),
     (e.run_misestimated_tables, e.MISESTIMATED_TABLES_SQL),
     (c.run_stats_staleness, c.STATS_STALENESS_SQL),
