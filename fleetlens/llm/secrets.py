@@ -106,40 +106,32 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return postings.select("doc_id", F.filter(F.array(*kinds), lambda k: k.isNotNull()).alias("kinds")).where(F.size("kinds") > 0)
 
 
+def running_sums(values: Column) -> Column:
+    """Sums of an array's numbers up to each place.
+
+    Every round adds to each number the one that stands 1, 2, 4, ... places
+    before it, so a long array takes few rounds and is never copied number by number.
+    """
+    steps = F.filter(F.array(*[F.lit(1 << k) for k in range(31)]), lambda step: step < F.size(values))
+    return F.aggregate(
+        steps, values, lambda sums, step: F.transform(sums, lambda total, i: total + F.when(i >= step, F.get(sums, i - step)).otherwise(0))
+    )
+
+
 def _spans(text: Column, order: int, rule: Rule) -> Column:
     """Array of (start, order, kind, end) of a rule's matches, in code points.
 
-    A match starts behind all text between matches and all matches before it.
+    A match ends behind all text between matches and all matches up to it.
     """
     pattern = F.lit(rule.pattern)
-    found = F.arrays_zip(
-        F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
-        F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("match"),
-        F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("value"),
-    )
-    return F.aggregate(
-        found,
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>").alias("spans")),
-        lambda so_far, m: F.struct(
-            (so_far["at"] + m["gap"] + F.coalesce(m["match"], F.lit(0))).alias("at"),
-            F.when(
-                m["value"] >= rule.least,
-                F.concat(
-                    so_far["spans"],
-                    F.array(
-                        F.struct(
-                            (so_far["at"] + m["gap"]).alias("start"),
-                            F.lit(order).alias("order"),
-                            F.lit(rule.kind).alias("kind"),
-                            (so_far["at"] + m["gap"] + m["match"]).alias("end"),
-                        )
-                    ),
-                ),
-            )
-            .otherwise(so_far["spans"])
-            .alias("spans"),
-        ),
-        lambda so_far: so_far["spans"],
+    matches = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length)
+    values = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length)
+    gaps = F.transform(F.split(text, rule.pattern, -1), F.length)
+    # The text behind the last match has no match of its own.
+    ends = running_sums(F.zip_with(gaps, matches, lambda gap, match: gap + F.coalesce(match, F.lit(0))))
+    found = F.filter(F.arrays_zip(ends.alias("end"), matches.alias("match"), values.alias("value")), lambda m: m["value"] >= rule.least)
+    return F.transform(
+        found, lambda m: F.struct((m["end"] - m["match"]).alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), m["end"].alias("end"))
     )
 
 

@@ -63,12 +63,12 @@ def _cells(docs: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _with_curve(docs: DataFrame) -> DataFrame:
-    """Add `curve`, the Hilbert index of (source, lang, magnitude of `size`); NULL labels sort last."""
+def _with_curve(docs: DataFrame, size: Column) -> DataFrame:
+    """Add `curve`, the Hilbert index of (source, lang, magnitude of the size); NULL labels sort last."""
     for column in ("source", "lang"):
         cells = _cells(docs, column)
         docs = docs.join(cells, docs[column].eqNullSafe(cells[f"_{column}"]), "left").drop(f"_{column}")
-    magnitude = F.least(F.floor(F.log2(F.col("size").cast("double"))), F.lit((1 << CELL_BITS) - 1)).cast("int")
+    magnitude = F.least(F.floor(F.log2(size.cast("double"))), F.lit((1 << CELL_BITS) - 1)).cast("int")
     return docs.withColumn("curve", _curve("_source_cell", "_lang_cell", magnitude)).drop("_source_cell", "_lang_cell")
 
 
@@ -85,7 +85,7 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     repeated rows each get their own slot, and an empty table gives no rows.
     """
     narrow = docs.select("doc_id", "source", "lang", _size().alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
-    placed = with_running_total(_with_curve(narrow), [F.col("curve"), F.col("doc_id"), F.col("text_crc32")], F.lit(1))
+    placed = with_running_total(_with_curve(narrow, F.col("size")), [F.col("curve"), F.col("doc_id"), F.col("text_crc32")], F.lit(1))
     total = F.broadcast(placed.agg(F.count("*").alias("_total")))
     shard = F.expr(f"rank * {shards} div _total")
     return placed.crossJoin(total).select(
@@ -108,9 +108,9 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     doc_id stay in one shard. A column that is already named `shard` or
     `curve` is replaced.
     """
-    columns = [c for c in docs.columns if c not in ("shard", "curve", "size")]
+    columns = [c for c in docs.columns if c not in ("shard", "curve")]
     starts = assign_shards(docs, shards).groupBy("shard").agg(F.min(F.struct("curve", "doc_id")).alias("start")).orderBy("shard").collect()
-    keyed = _with_curve(docs.select(*columns, _size().alias("size")))
+    keyed = _with_curve(docs.select(*columns), _size())
     shard = F.lit(-1)
     for row in starts:
         at = F.lit(row.start.curve).cast("long")

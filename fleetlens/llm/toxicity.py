@@ -106,7 +106,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
 
     Copies with small changes count once, or one much-copied toxic document
     would make all of its words look toxic. Of a word and its beginnings, the longest that
-    covers nearly all cases is kept. Without toxic labels the lexicon is empty.
+    covers nearly all cases is kept. All terms with enough support are taken;
+    `fit_rows` bounds their number. Without toxic labels the lexicon is empty.
     """
     chosen = labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
     # At most fit_rows pairs of numbers go to all tasks.
@@ -119,7 +120,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     odds = F.log((F.col("toxic") + 0.5) / (sizes[1] + 1)) - F.log((F.col("clean") + 0.5) / (sizes.get(0, 0) + 1))
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     counted = sample.mapInPandas(_count_terms, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    best = counted.where(F.col("toxic") >= least).withColumn("odds", odds).where((F.col("odds") >= LEAST_ODDS) & (F.col("odds") - error >= LEAST_ODDS - 1)).orderBy(F.desc("odds"), "term").limit(5000).collect()
+    best = counted.where(F.col("toxic") >= least).withColumn("odds", odds).where((F.col("odds") >= LEAST_ODDS) & (F.col("odds") - error >= LEAST_ODDS - 1)).orderBy(F.desc("odds"), "term").collect()
     seen = {row.term: row.toxic for row in best}
     shorter = lambda term: (term[:n] for n in range(STEMS[0] + 1, len(term)))
     vague = {short for term in seen if not term.endswith(" ") for short in shorter(term) if seen[term] >= 0.95 * seen.get(short, 1 << 62)}
