@@ -20,7 +20,7 @@ from functools import cmp_to_key
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.words import _LETTERS, mix, powers, runs, text_bytes
@@ -273,6 +273,26 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["owner", "n_removed", "n_spans", "kept_sha256", "kept", "spans"])
 
 
+def text_number(text: Column) -> Column:
+    """A number that stands for a text; few different texts share one."""
+    return F.xxhash64(text)
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, owner): documents with a number for their text that no other text has.
+
+    Texts are told apart by their SHA-256. Numbers that different texts share are so rare
+    that the list of them is short; those texts get another number each.
+    """
+    text = F.coalesce("text", F.lit(""))
+    owned = docs.select(F.col("doc_id").cast("long"), text.alias("text"), text_number(text).alias("owner"))
+    whole = F.sha2("text", 256)
+    shared = owned.groupBy("owner").agg(F.min(whole).alias("a"), F.max(whole).alias("b")).where("a != b").select("owner").collect()
+    if not shared:
+        return owned
+    return owned.withColumn("owner", F.when(F.col("owner").isin([row.owner for row in shared]), F.xxhash64("owner", whole)).otherwise(F.col("owner")))
+
+
 def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept, spans): each text without its repeated passages.
 
@@ -287,8 +307,7 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     NULL and empty texts have 0 bytes. Repeated rows count as copies. An empty
     table gives no rows.
     """
-    text = F.coalesce("text", F.lit(""))
-    owned = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("owner"))
+    owned = _numbered(docs)
     base = owned.select("doc_id", "owner", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole"))
     long_texts = owned.where(F.octet_length("text") >= LENGTH)
     anchors = long_texts.select("text", "owner").mapInArrow(_anchors, "anchor long, owner long, start long")

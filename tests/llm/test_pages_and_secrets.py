@@ -9,7 +9,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from fleetlens.llm import repeated_text
 from fleetlens.llm.page_text import extract_main_text, main_text
 from fleetlens.llm.secrets import BASE_RULES, MORE_RULES, find_secrets, secret_report
 from fleetlens.llm.sharding import shard_documents
@@ -64,6 +66,13 @@ def test_text_with_very_many_hashes(spark):
     assert row.n_hex == 100_000 and row.spans.endswith(f"hex:{33 * 99_999}:{33 * 100_000 - 1}")
 
 
+def test_texts_with_equal_numbers_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "text_number", lambda text: F.length(text).cast("long"))
+    texts = ["".join(random.Random(seed).choices("abcdefgh ", k=500)) for seed in range(4)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0]])), "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in repeated_text.remove_repeats(docs).collect()} == {0: 500, 1: 0, 2: 0, 3: 0, 4: 500}
+
+
 def test_sharding_keeps_a_column_named_size(spark):
     docs = spark.createDataFrame([(i, "x" * i, "s", "en", f"size {i}") for i in range(50)], "doc_id long, text string, source string, lang string, size string")
     found = shard_documents(docs)
