@@ -215,20 +215,20 @@ def column_histogram_approx(
 
     The frequency/height choice is exact: an approximate distinct count far
     above ``buckets`` decides at once, otherwise the (then small) value table
-    is counted exactly. Endpoints come from one ``percentile_approx`` sketch
+    is counted exactly. Endpoints come from a ``percentile_approx`` sketch of the same pass
     (rank error at most N / ``accuracy``); their cumulative counts are exact,
     from one more pass over the values.
     """
     values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
-    est = values.agg(F.approx_count_distinct("v", 0.01).alias("e")).first()["e"]
+    fractions = [b / buckets for b in range(1, buckets + 1)]
+    est, quantiles = values.agg(F.approx_count_distinct("v", 0.01), F.percentile_approx("v", fractions, accuracy)).first()
     if est <= 2 * buckets:
         exact = column_histogram(df, column, buckets)
         if exact.where(F.col("histogram_type") == "FREQUENCY").limit(1).count() > 0:
             return exact
     if not est:
         return column_histogram(df, column, buckets)
-    fractions = [b / buckets for b in range(1, buckets + 1)]
-    ends = [int(e) for e in values.agg(F.percentile_approx("v", fractions, accuracy).alias("p")).first()["p"]]
+    ends = [int(e) for e in quantiles]
     # One exact count per distinct endpoint, all in one pass; only the counts come back.
     borders = sorted(set(ends))
     counts = values.agg(*[F.count_if(F.col("v") <= F.lit(e)) for e in borders]).first()
