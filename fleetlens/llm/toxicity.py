@@ -13,7 +13,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log, log2
+from math import log, sqrt
 
 import ahocorasick
 import numpy as np
@@ -31,7 +31,7 @@ FIT_ROWS = 20_000
 #: Length of the word beginnings that are tried as terms.
 STEMS = range(4, 10)
 #: A term must be so many times as frequent in toxic documents, as a logarithm (less by 1 after taking off one standard error), and occur in this share of them.
-LEAST_ODDS, LEAST_SHARE = 3.0, 0.005
+LEAST_ODDS, LEAST_SHARE = 2.5, 0.005
 #: Scores from here on count as toxic.
 CUT = 0.7
 
@@ -63,7 +63,10 @@ class Lexicon:
 
 
 def _density(texts: pd.Series, automaton: ahocorasick.Automaton) -> np.ndarray:
-    """Weight of all hits outside exception phrases, divided by the logarithm of the number of words."""
+    """Weight of all hits outside exception phrases, divided by the square root of the number of words.
+
+    A word beginning that clean texts also use now and then tells only by how often it comes back.
+    """
     found = np.zeros(len(texts))
     for i, text in enumerate(texts):
         folded = fold(text)
@@ -71,7 +74,7 @@ def _density(texts: pd.Series, automaton: ahocorasick.Automaton) -> np.ndarray:
         for end, (length, weight) in automaton.iter(folded) if len(automaton) else ():
             (spared if weight is None else hits).append((end + 1 - length, end, weight))
         total = sum(w for a, b, w in hits if not any(s <= a and b <= e for s, e, _ in spared))
-        found[i] = total / log2(2 + folded.count(" ")) if total else 0.0
+        found[i] = total / sqrt(folded.count(" ")) if total else 0.0
     return found
 
 
