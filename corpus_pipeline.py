@@ -1,7 +1,7 @@
 """Prepare a training corpus: filter, deduplicate, decontaminate, mix and shard documents.
 
 Each stage takes the documents that the one before it kept and returns a
-DataFrame with the same columns; the last adds the shard. Stages are written
+DataFrame with the same columns; the last adds the shard and the training moment. Stages are written
 to the shared folder one by one, so a lost executor never costs more than the
 stage at hand.
 """
@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.llm.decontaminate import remove_benchmark
-from fleetlens.llm.mixing import mix_documents
+from fleetlens.llm.mixing import add_moments, mix_documents, source_schedules
 from fleetlens.llm.near_dedup import drop_near_duplicates
 from fleetlens.llm.sharding import shard_documents
 from fleetlens.llm.toxicity import drop_toxic
@@ -43,8 +43,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Order the documents along a curve over their metadata and number the shards."""
-    return shard_documents(docs)
+    """Order the documents along a curve over their metadata, number the shards, and say when training sees each row."""
+    return add_moments(shard_documents(docs, copy="_copy"), source_schedules(docs), "_copy")
 
 
 STAGES = [

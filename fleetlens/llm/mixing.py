@@ -28,6 +28,17 @@ def _order_key() -> Column:
     return F.xxhash64("doc_id")
 
 
+def _place() -> Column:
+    """The order key as a share of all keys, above 0 and at most 1."""
+    return (_order_key() + 1.0) / 2.0**64 + 0.5
+
+
+def _in_turn(values: tuple[float, ...]) -> Column:
+    """The values dealt to the sources in code-point order, over and over; NULL is last."""
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    return F.element_at(F.array(*map(F.lit, values)), (place % len(values) + 1).cast("int"))
+
+
 def source_targets(sized: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFrame:
     """One row per source: size, target, trend, and where it starts in source order.
 
@@ -38,13 +49,11 @@ def source_targets(sized: DataFrame, share: float = 1.5, most: float = 2.0) -> D
     """
     in_order = Window.orderBy(F.col("source").asc_nulls_last())
     so_far = Window.unboundedPreceding
-    cycle = (F.row_number().over(in_order) - 1) % len(WEIGHTS)
-    pick = lambda values: F.element_at(F.array(*map(F.lit, values)), (cycle + 1).cast("int"))
     per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size")).select(
         "source",
         "source_size",
-        pick(WEIGHTS).alias("weight"),
-        pick(TRENDS).alias("trend"),
+        _in_turn(WEIGHTS).alias("weight"),
+        _in_turn(TRENDS).alias("trend"),
         F.coalesce(F.sum("source_size").over(in_order.rowsBetween(so_far, -1)), F.lit(0)).alias("source_start"),
     )
     fullest = Window.orderBy(F.col("source_size") / F.col("weight"), F.col("source").asc_nulls_last())
@@ -56,6 +65,11 @@ def source_targets(sized: DataFrame, share: float = 1.5, most: float = 2.0) -> D
     return filled.withColumn("target", F.least(cap, F.coalesce(open_level * F.col("weight"), cap))).drop("_level")
 
 
+def _moment(share: Column, trend: Column) -> Column:
+    """Solve (1 - trend) * t + trend * t**2 = share of the source's demand for t."""
+    return F.when(trend == 0, share).otherwise((F.sqrt((1 - trend) * (1 - trend) + 4 * trend * share) - (1 - trend)) / (2 * trend))
+
+
 def _plan(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Documents with their place in their source, and one row per source."""
     sized = docs.select("doc_id", "source", _words().alias("size"))
@@ -83,12 +97,10 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     their own. An empty table gives no rows.
     """
     planned, _ = _plan(docs)
-    trend, size = F.col("trend"), F.col("size")
+    size = F.col("size")
 
     def moment(copy: Column) -> Column:
-        """Solve (1 - trend) * t + trend * t**2 = share of the demand for t."""
-        share = F.least((copy * F.col("source_size") + F.col("before") + size / 2) / F.col("target"), F.lit(1.0))
-        return F.when(trend == 0, share).otherwise((F.sqrt((1 - trend) * (1 - trend) + 4 * trend * share) - (1 - trend)) / (2 * trend))
+        return _moment(F.least((copy * F.col("source_size") + F.col("before") + size / 2) / F.col("target"), F.lit(1.0)), F.col("trend"))
 
     taken = (size > 0) & (F.col("copies") > 0)
     moments = F.when(taken, F.transform(F.sequence(F.lit(0), F.col("copies") - 1), moment)).otherwise(F.array().cast("array<double>"))
@@ -117,6 +129,40 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def source_schedules(mixed: DataFrame) -> DataFrame:
+    """One row per source of mixed documents: rows that are first and second copies, where each part ends, and the trend."""
+    per_doc = mixed.groupBy("source", "doc_id").agg(F.count("*").alias("_n")).withColumn("_place", _place())
+    parts = per_doc.groupBy("source").agg(
+        F.sum(F.expr("(_n + 1) div 2")).alias("_first"),
+        F.sum(F.expr("_n div 2")).alias("_second"),
+        F.max("_place").alias("_first_end"),
+        F.max(F.when(F.col("_n") > 1, F.col("_place"))).alias("_second_end"),
+    )
+    return parts.withColumn("_trend", _in_turn(TRENDS)).withColumnRenamed("source", "_source")
+
+
+def add_moments(docs: DataFrame, schedules: DataFrame, copy: str) -> DataFrame:
+    """Mixed documents with the `moment` (0 to 1) at which training sees each row, in place of the column `copy`.
+
+    `copy` numbers the rows equal in doc_id from 0. First copies fill the first
+    part of their source's schedule and second copies the rest, both in the
+    order in which `mix_sources` reads the source. A document's place in that
+    order is read off its order key, which is spread evenly, so texts are not
+    shuffled; the moments agree with those of `mix_sources` up to the chance
+    spread of keys and sizes. Further rows of an id alternate between both
+    parts. Rows without a doc_id share one place in each part. An empty table
+    gives no rows, and a column that is already named `moment` is replaced.
+    """
+    first = F.col("_first") * _place() / F.col("_first_end")
+    second = F.col("_first") + F.col("_second") * _place() / F.col("_second_end")
+    # An id that occurs under several sources may have a second copy where its source has none.
+    reached = F.when(F.col(copy) % 2 == 0, first).otherwise(F.coalesce(second, first))
+    share = F.least(reached / (F.col("_first") + F.col("_second")), F.lit(1.0))
+    return docs.join(schedules, docs.source.eqNullSafe(schedules["_source"])).select(
+        *[docs[c] for c in docs.columns if c not in (copy, "moment")], _moment(share, F.col("_trend")).alias("moment")
+    )
+
+
 def run_mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all stored documents."""
     return mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"))

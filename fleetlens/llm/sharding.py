@@ -100,15 +100,16 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     )
 
 
-def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 24, copy: str | None = None) -> DataFrame:
     """The documents with their `shard` and `curve`, each shard sorted along the curve.
 
     Only the first key of each shard comes back to the driver. Texts are
-    shuffled once, to the partition that holds their shard. Rows equal in
-    doc_id stay in one shard. A column that is already named `shard` or
-    `curve` is replaced.
+    shuffled once, to the partition that holds their shard. Copies of a
+    document (equal in doc_id, source, language and magnitude of the size) stay
+    in one shard; if `copy` names a column, it numbers them from 0. A column that
+    is already named `shard`, `curve` or like `copy` is replaced.
     """
-    columns = [c for c in docs.columns if c not in ("shard", "curve")]
+    columns = [c for c in docs.columns if c not in ("shard", "curve", copy)]
     starts = assign_shards(docs, shards).groupBy("shard").agg(F.min(F.struct("curve", "doc_id")).alias("start")).orderBy("shard").collect()
     keyed = _with_curve(docs.select(*columns), _size())
     shard = F.lit(-1)
@@ -116,12 +117,12 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
         at = F.lit(row.start.curve).cast("long")
         reached = (F.col("curve") > at) | ((F.col("curve") == at) & (F.coalesce("doc_id", F.lit(-(2**63))) >= F.lit(row.start.doc_id if row.start.doc_id is not None else -(2**63))))
         shard = F.when(reached, F.lit(row.shard)).otherwise(shard)
-    return (
-        keyed.withColumn("shard", shard.cast("int"))
-        .select(*columns, "shard", "curve")
-        .repartitionByRange("shard", "curve", "doc_id")
-        .sortWithinPartitions("shard", "curve", "doc_id")
-    )
+    place = ["shard", "curve", "doc_id"]
+    placed = keyed.withColumn("shard", shard.cast("int")).select(*columns, "shard", "curve").repartitionByRange(*place)
+    if copy:
+        # Equal rows already lie in one partition, so this needs no further shuffle.
+        placed = placed.withColumn(copy, F.row_number().over(Window.partitionBy(*place).orderBy("doc_id")) - 1)
+    return placed.sortWithinPartitions(*place)
 
 
 def run_assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:

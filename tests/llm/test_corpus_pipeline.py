@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from fleetlens.llm.mixing import mix_documents, mix_sources
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, size string, note string"
 
@@ -35,7 +36,7 @@ def folder(spark, tmp_path_factory):
 def test_each_stage_takes_effect(spark, folder):
     data_dir, texts, item = folder
     found = corpus_pipeline.run(spark, data_dir)
-    assert found.columns == [*[f.split()[0] for f in SCHEMA.split(", ")], "shard", "curve"]
+    assert found.columns == [*[f.split()[0] for f in SCHEMA.split(", ")], "shard", "curve", "moment"]
     rows = found.collect()
     times = Counter(r.doc_id for r in rows)
     assert not [i for i in times if 200 <= i < 260]
@@ -54,6 +55,19 @@ def test_each_stage_takes_effect(spark, folder):
     assert {r.shard for r in rows} == set(range(24))
 
 
+def test_copies_are_spread_over_training(spark):
+    """Rows of the sharded corpus get about the moments that the plan of the mix gives them."""
+    docs = spark.range(6000).selectExpr("id doc_id", "concat('some words ', id) text", "'en' lang", "concat('s', greatest(id % 4, 1)) source")
+    planned = {r.doc_id: r.moments for r in mix_sources(docs).collect()}
+    assert {len(m) for m in planned.values()} == {0, 1, 2}
+    found = {}
+    for row in corpus_pipeline.cut_into_shards(spark, mix_documents(docs), "").collect():
+        found.setdefault(row.doc_id, []).append(row.moment)
+    assert found.keys() == {i for i, m in planned.items() if m}
+    for i, moments in found.items():
+        assert sorted(moments) == pytest.approx(planned[i], abs=0.05)
+
+
 def test_stages_on_odd_rows(spark, folder):
     """NULLs everywhere, repeated rows and an empty table go through every stage."""
     data_dir, _, _ = folder
