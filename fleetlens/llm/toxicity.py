@@ -30,7 +30,7 @@ EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "circus clown
 FIT_ROWS = 20_000
 #: Length of the word beginnings that are tried as terms.
 STEMS = range(4, 10)
-#: A term must be so many times as frequent in toxic documents, as a logarithm (less by 1 after taking off one standard error), and occur in this share of them.
+#: A term must be so many times as frequent in toxic documents, as a logarithm (less by half after taking off one standard error), and occur in this share of them.
 LEAST_ODDS, LEAST_SHARE = 2.5, 0.005
 #: Scores from here on count as toxic.
 CUT = 0.7
@@ -123,7 +123,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     odds = F.log((F.col("toxic") + 0.5) / (sizes[1] + 1)) - F.log((F.col("clean") + 0.5) / (sizes.get(0, 0) + 1))
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     counted = sample.mapInPandas(_count_terms, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    best = counted.where(F.col("toxic") >= least).withColumn("odds", odds).where((F.col("odds") >= LEAST_ODDS) & (F.col("odds") - error >= LEAST_ODDS - 1)).orderBy(F.desc("odds"), "term").collect()
+    best = counted.where(F.col("toxic") >= least).withColumn("odds", odds).where((F.col("odds") >= LEAST_ODDS) & (F.col("odds") - error >= LEAST_ODDS - 0.5)).orderBy(F.desc("odds"), "term").collect()
     seen = {row.term: row.toxic for row in best}
     shorter = lambda term: (term[:n] for n in range(STEMS[0] + 1, len(term)))
     vague = {short for term in seen if not term.endswith(" ") for short in shorter(term) if seen[term] >= 0.95 * seen.get(short, 1 << 62)}
