@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.ordering import with_running_total
+from fleetlens.llm.ordering import broadcast_if_small, with_running_total
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Weights given to the sources in code-point order, repeating.
@@ -118,9 +118,11 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     words are kept once.
     """
     planned, _ = _plan(docs)
-    limits = planned.groupBy("source").agg(
-        F.max("passes").alias("_passes"), F.max(F.when(F.col("extra") & (F.col("size") > 0), _order_key())).alias("_until")
-    ).withColumnRenamed("source", "_source")
+    limits = broadcast_if_small(
+        planned.groupBy("source")
+        .agg(F.max("passes").alias("_passes"), F.max(F.when(F.col("extra") & (F.col("size") > 0), _order_key())).alias("_until"))
+        .withColumnRenamed("source", "_source")
+    )
     copies = F.when(_words() == 0, 1).otherwise(F.col("_passes") + F.coalesce((_order_key() <= F.col("_until")).cast("int"), F.lit(0)))
     return (
         docs.join(limits, docs.source.eqNullSafe(limits["_source"]))
@@ -138,7 +140,7 @@ def source_schedules(mixed: DataFrame) -> DataFrame:
         F.max("_place").alias("_first_end"),
         F.max(F.when(F.col("_n") > 1, F.col("_place"))).alias("_second_end"),
     )
-    return parts.withColumn("_trend", _in_turn(TRENDS)).withColumnRenamed("source", "_source")
+    return broadcast_if_small(parts.withColumn("_trend", _in_turn(TRENDS)).withColumnRenamed("source", "_source"))
 
 
 def add_moments(docs: DataFrame, schedules: DataFrame, copy: str) -> DataFrame:

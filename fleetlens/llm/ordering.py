@@ -1,4 +1,4 @@
-"""Global positions and running totals over a table that no single task can sort."""
+"""Global positions and running totals over a table that no single task can sort, and joins with small tables."""
 
 from __future__ import annotations
 
@@ -6,6 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _INDEX_BITS = 33
+#: A table goes whole to every task only up to this size, written out as JSON.
+SMALL_BYTES = 32 << 20
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """The table, written once and measured; marked for broadcast if it has at most SMALL_BYTES.
+
+    For tables with a row per source or language. Spark's own estimate of them
+    grows with the documents they are counted from, and it would shuffle all
+    texts by those few keys. A larger table is joined by a shuffle.
+    """
+    written = df.checkpoint()
+    size = written.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(written) if size <= SMALL_BYTES else written
 
 
 def with_running_total(df: DataFrame, keys: list[Column], value: Column) -> DataFrame:

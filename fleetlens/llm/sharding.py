@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.ordering import with_running_total
+from fleetlens.llm.ordering import broadcast_if_small, with_running_total
 
 CELL_BITS = 5
 
@@ -65,8 +65,7 @@ def _cells(docs: DataFrame, column: str) -> DataFrame:
 
 def _with_curve(docs: DataFrame, size: Column) -> DataFrame:
     """Add `curve`, the Hilbert index of (source, lang, magnitude of the size); NULL labels sort last."""
-    for column in ("source", "lang"):
-        cells = _cells(docs, column)
+    for column, cells in [(c, broadcast_if_small(_cells(docs, c))) for c in ("source", "lang")]:
         docs = docs.join(cells, docs[column].eqNullSafe(cells[f"_{column}"]), "left").drop(f"_{column}")
     magnitude = F.least(F.floor(F.log2(size.cast("double"))), F.lit((1 << CELL_BITS) - 1)).cast("int")
     return docs.withColumn("curve", _curve("_source_cell", "_lang_cell", magnitude)).drop("_source_cell", "_lang_cell")
