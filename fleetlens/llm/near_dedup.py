@@ -130,6 +130,23 @@ def _linked(group: pd.DataFrame, least_percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": ids, "b": least})[ids != least]
 
 
+def _remaining_tiles(member: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Pairs of blocks that can still join documents of one family, given the groups found inside its blocks.
+
+    Documents of a family's largest group are joined already, so only the
+    others, in blocks of their own, have to meet all blocks.
+    """
+    parts = member.where("blocks > 1").join(grouped.select("node", F.col("component").alias("part")), "node", "left").withColumn("part", F.coalesce("part", "node"))
+    largest = parts.groupBy("component", "part").agg(F.sum("n_shingles").alias("n")).groupBy("component").agg(F.max_by("part", F.struct("n", "part")).alias("largest"))
+    parts = parts.drop("block", "blocks").join(largest, "component").withColumn("open", F.col("part") != F.col("largest"))
+    blocks = lambda of: F.ceil(F.sum(F.when(of, F.col("n_shingles")).otherwise(0)) / BLOCK_SHINGLES).cast("int")
+    counts = parts.groupBy("component").agg(blocks(F.col("open")).alias("a"), blocks(~F.col("open")).alias("b")).where("a > 0")
+    dealt = parts.join(counts, "component").withColumn("block", F.expr("int(if(open, pmod(xxhash64(node), a), a + pmod(xxhash64(node), b)))"))
+    return dealt.withColumn("other", F.explode(F.expr("sequence(0, if(open, a + b, a) - 1)"))).select(
+        F.col("node").alias("doc_id"), "component", "block", F.least("block", "other").alias("tile_a"), F.greatest("block", "other").alias("tile_b")
+    )
+
+
 def group_near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): documents joined by chains of links, with the smallest id of each group.
 
@@ -137,8 +154,9 @@ def group_near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT) -
     `least_percent` of their union. Documents with equal sets are represented by
     one of them. Representatives that share a band, directly or through
     others, form a family. A family is compared in blocks of bounded size,
-    each pair of blocks in a task of its own. No list of pairs is written:
-    each task returns at most one row per document.
+    first each block in itself and with the family's first document, then the
+    documents that are still apart with all blocks. No list of pairs is
+    written: each task returns at most one row per document.
 
     NULL, empty and blank texts have no shingles and are linked with nothing.
     Documents without a doc_id are kept and linked with nothing. Repeated rows
@@ -156,13 +174,19 @@ def group_near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT) -
     families = connected_components(banded.join(shared, "band").select(F.col("rep").alias("a"), F.col("hub").alias("b")))
     families = families.join(chosen.select(F.col("rep").alias("node"), "n_shingles"), "node").checkpoint()
     blocks = families.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    member = families.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    # A block meets each other block once, and itself.
-    tiles = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.col("node").alias("doc_id"), "component", "block", F.least("block", "other").alias("tile_a"), F.greatest("block", "other").alias("tile_b")
+    member = families.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).checkpoint()
+    # The first document of a family is in each of its blocks.
+    first = member.where("node = component AND blocks > 1").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    inside = member.union(first.select(*member.columns)).select(
+        F.col("node").alias("doc_id"), "component", F.lit(0).alias("block"), F.col("block").alias("tile_a"), F.col("block").alias("tile_b")
+    )
+    compare = lambda tiles: (
+        tiles.join(texts, "doc_id").groupBy("component", "tile_a", "tile_b").applyInPandas(lambda group: _linked(group, least_percent), "a long, b long")
     )
-    links = tiles.join(texts, "doc_id").groupBy("component", "tile_a", "tile_b").applyInPandas(lambda group: _linked(group, least_percent), "a long, b long")
+    links = compare(inside).checkpoint()
     grouped = connected_components(links)
+    if not member.where("blocks > 1").isEmpty():
+        grouped = connected_components(links.union(compare(_remaining_tiles(member, grouped))))
     named = chosen.join(grouped, chosen.rep == grouped.node, "left").select(*same, F.coalesce("component", "rep").alias("component_id"))
     return (
         signed.drop("bands")
